@@ -1,0 +1,10 @@
+-- Event time of a clean row: last_updated read as a zoneless time when it is
+-- 'YYYY-MM-DD H:MM' or 'YYYY-MM-DD HH:MM', optionally ':SS', with valid values.
+CREATE OR REPLACE MACRO event_time(s) AS
+  CASE WHEN regexp_full_match(s, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?')
+       THEN try_strptime(
+              substr(s, 1, 11) || lpad(split_part(substr(s, 12), ':', 1), 2, '0') || ':'
+              || split_part(substr(s, 12), ':', 2) || ':'
+              || coalesce(nullif(split_part(substr(s, 12), ':', 3), ''), '00'),
+              '%Y-%m-%d %H:%M:%S')
+  END;
