@@ -47,9 +47,14 @@ def observations(clean: DataFrame, source_tz: str | None = None, since: dt.datet
     ``since`` only rows at or after that UTC time are kept; a date-prefix
     test on the raw text is added so Parquet can skip row groups.
     """
-    if since is not None and "observed_at" not in clean.columns:
+    if since is not None:
+        # Sound pre-filters that reach the scan: parseable text starts with
+        # its date, and stored rows are filed under their event date.
         slack = dt.timedelta(days=1) if source_tz else dt.timedelta(0)
-        clean = clean.where(event_date_prefix_filter("last_updated", since - slack))
+        if "last_updated" in clean.columns:
+            clean = clean.where(event_date_prefix_filter("last_updated", since - slack))
+        if "observed_date" in clean.columns:
+            clean = clean.where(F.col("observed_date") >= F.lit((since - slack).date()))
     obs = with_observed_at(clean).select("location", "observed_at", "temp_f")
     if source_tz:
         obs = obs.withColumn("observed_at", local_to_utc("observed_at", source_tz))

@@ -111,6 +111,26 @@ class Warehouse:
             out = out.unionByName(p)
         return out
 
+    def read_excluding(self, spark: SparkSession, table: str, tag: str) -> DataFrame:
+        """The table without the rows of write ``tag``; partition pruning
+        keeps those files unread, so the tag can be rewritten safely."""
+        df = self.read(spark, table, with_stored=True)
+        return df.where(F.col(RUN_COLUMN).isNull() | (F.col(RUN_COLUMN) != tag))
+
+    def stage(self, spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+        """Write an intermediate result once and read it back, cutting its
+        lineage so later steps neither recompute nor re-read its inputs."""
+        path = f"{self.root}/_staging/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    def read_appended(self, spark: SparkSession, table: str) -> DataFrame:
+        """Every row this warehouse appended, without the seeded rows."""
+        own = self._own(spark, table)
+        if own is None:
+            raise FileNotFoundError(self.path(table))
+        return own.drop(RUN_COLUMN)
+
     def read_run(self, spark: SparkSession, table: str, tag: str) -> DataFrame:
         """Exactly the rows one tagged write added."""
         own = self._own(spark, table)
