@@ -41,10 +41,15 @@ def raw_duplicate_repair(raw: DataFrame) -> DataFrame:
 
 def pending_rows(raw: DataFrame, clean: DataFrame, rejects: DataFrame | None = None, columns=RAW_COLUMNS) -> DataFrame:
     """Distinct raw rows with no marker that no clean row (and, when given,
-    no reject) refers to: the processing work queue."""
+    no reject) refers to: the processing work queue.
+
+    Only unmarked rows are de-duplicated, which keeps the shuffle small; an
+    id whose stored copies disagree counts as marked when any copy is, as
+    in ``distinct_raw``."""
     unmarked = raw.where(F.col("processed_at").isNull())
     queue = distinct_raw(unmarked, columns)
-    done = clean.select(F.col("raw_id").alias("id"))
+    done = raw.where(F.col("processed_at").isNotNull()).select("id")
+    done = done.unionByName(clean.select(F.col("raw_id").alias("id")))
     if rejects is not None:
         done = done.unionByName(rejects.select(F.col("raw_id").alias("id")))
     return queue.join(done, "id", "left_anti")
