@@ -9,7 +9,7 @@ which spread evenly over the cluster.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 RAW_COLUMNS = ("id", "location", "fetched_at", "processed_at", "payload")
@@ -20,6 +20,8 @@ def distinct_raw(raw: DataFrame, columns=RAW_COLUMNS) -> DataFrame:
 
     Stored copies of a row share its id. Where copies differ, the row with a
     marker wins, then the earliest marker, then the smallest payload text.
+    The rows are shuffled once by id and sorted within each partition; ids
+    are near-unique, so there is nothing to pre-aggregate and no key is hot.
     Project to the columns a job needs first: leaving out ``payload`` lets
     the scan skip the widest column.
     """
@@ -27,11 +29,9 @@ def distinct_raw(raw: DataFrame, columns=RAW_COLUMNS) -> DataFrame:
     read = list(dict.fromkeys([*cols, "processed_at"]))
     rank = [F.col("processed_at").isNull(), F.col("processed_at")]
     rank += [F.col(c) for c in ("payload", "location", "fetched_at") if c in cols]
-    kept = [c for c in cols if c != "id"]
-    picked = raw.select(*read).groupBy("id").agg(
-        F.min_by(F.struct(*[F.col(c) for c in kept]), F.struct(*rank)).alias("_row")
-    )
-    return picked.select("id", *[F.col(f"_row.{c}").alias(c) for c in kept])
+    first = Window.partitionBy("id").orderBy(*rank)
+    ranked = raw.select(*read).withColumn("_copy", F.row_number().over(first))
+    return ranked.where(F.col("_copy") == 1).select(*cols)
 
 
 def raw_duplicate_repair(raw: DataFrame) -> DataFrame:
@@ -39,20 +39,35 @@ def raw_duplicate_repair(raw: DataFrame) -> DataFrame:
     return distinct_raw(raw)
 
 
-def pending_rows(raw: DataFrame, clean: DataFrame, rejects: DataFrame | None = None, columns=RAW_COLUMNS) -> DataFrame:
-    """Distinct raw rows with no marker that no clean row (and, when given,
-    no reject) refers to: the processing work queue.
-
-    Only unmarked rows are de-duplicated, which keeps the shuffle small; an
-    id whose stored copies disagree counts as marked when any copy is, as
-    in ``distinct_raw``."""
-    unmarked = raw.where(F.col("processed_at").isNull())
-    queue = distinct_raw(unmarked, columns)
+def done_ids(raw: DataFrame, clean: DataFrame, rejects: DataFrame | None = None) -> DataFrame:
+    """Ids that need no processing: marked in raw, cleaned, or rejected."""
     done = raw.where(F.col("processed_at").isNotNull()).select("id")
     done = done.unionByName(clean.select(F.col("raw_id").alias("id")))
     if rejects is not None:
         done = done.unionByName(rejects.select(F.col("raw_id").alias("id")))
-    return queue.join(done, "id", "left_anti")
+    return done
+
+
+def pending_ids(raw: DataFrame, clean: DataFrame, rejects: DataFrame | None = None) -> DataFrame:
+    """Ids of the processing work queue, computed from id columns only."""
+    unmarked = raw.where(F.col("processed_at").isNull()).select("id").distinct()
+    return unmarked.join(done_ids(raw, clean, rejects), "id", "left_anti")
+
+
+def pending_rows(raw: DataFrame, clean: DataFrame, rejects: DataFrame | None = None, columns=RAW_COLUMNS,
+                 ids: DataFrame | None = None) -> DataFrame:
+    """Distinct raw rows with no marker that no clean row (and, when given,
+    no reject) refers to: the processing work queue.
+
+    The queue is first found from id columns alone, so wide rows move only
+    when they are pending; pass ``ids`` (for example a broadcast of a
+    queue known to be small) to choose how they are fetched. An id whose
+    stored copies disagree counts as marked when any copy is, as in
+    ``distinct_raw``.
+    """
+    ids = ids if ids is not None else pending_ids(raw, clean, rejects)
+    rows = raw.where(F.col("processed_at").isNull()).join(ids, "id", "left_semi")
+    return distinct_raw(rows, columns)
 
 
 def mark_processed(raw: DataFrame, clean: DataFrame) -> DataFrame:

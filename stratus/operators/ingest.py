@@ -69,6 +69,13 @@ def raw_rows(responses: DataFrame, locations: DataFrame | None = None) -> DataFr
     )
 
 
-def new_raw_rows(candidates: DataFrame, raw: DataFrame) -> DataFrame:
-    """Candidates whose id is not stored yet."""
+def new_raw_rows(candidates: DataFrame, raw: DataFrame, fetch_dates=None) -> DataFrame:
+    """Candidates whose id is not stored yet.
+
+    An id fixes its fetch time, so with ``fetch_dates`` (the candidates'
+    dates) only those partitions of a stored table partitioned by
+    ``fetch_date`` are read, instead of every id ever stored.
+    """
+    if fetch_dates is not None and "fetch_date" in raw.columns:
+        raw = raw.where(F.col("fetch_date").isin(list(fetch_dates)))
     return candidates.join(raw.select("id"), "id", "left_anti")

@@ -17,10 +17,21 @@ from pyspark.sql import functions as F
 
 from stratus.functions.timefns import as_utc
 from stratus.operators import ingest, processing, rollup
-from stratus.operators.incremental import pending_rows
+from stratus.operators.incremental import pending_ids, pending_rows
 from stratus.sources.tables import Warehouse, new_run_tag
 
 
+# Largest id set broadcast to executors (about 50 MB of ids); beyond it the
+# raw table and the ids are shuffled together instead.
+BROADCAST_ROWS = 1_000_000
+
+
+def small_or_shuffled(ids: DataFrame, max_rows: int) -> DataFrame:
+    """``ids`` marked for broadcast when a count shows at most ``max_rows``
+    rows; otherwise unchanged, so the join shuffles both sides."""
+    return F.broadcast(ids) if ids.count() <= max_rows else ids
+
+
 @dataclass
 class StageResult:
     """What a stage appended: the write tag per table and the main rows."""
@@ -43,8 +54,8 @@ def ingest_stage(spark: SparkSession, wh: Warehouse, as_of, responses: DataFrame
     responses = responses if responses is not None else wh.read(spark, "fetch_responses")
     locations = wh.read(spark, "locations")
     stored = wh.read_excluding(spark, "raw_weather", tag)
-    new_raw = ingest.new_raw_rows(ingest.raw_rows(responses, locations), stored)
-    wh.append(new_raw, "raw_weather", tag)
+    candidates = ingest.raw_rows(responses, locations)
+    wh.append(ingest.new_raw_rows(candidates, stored, fetch_dates_of(responses)), "raw_weather", tag)
     failures = ingest.failed_attempts(responses)
     known = wh.read_excluding(spark, "fetch_failures", tag).select("location", "fetched_at")
     wh.append(failures.join(known, ["location", "fetched_at"], "left_anti"), "fetch_failures", tag)
@@ -58,18 +69,23 @@ def raw_append(spark: SparkSession, wh: Warehouse, responses: DataFrame, as_of=N
     tag = tag or _tag(as_of, "raw")
     wh.create_tables(spark, ("raw_weather",))
     stored = wh.read_excluding(spark, "raw_weather", tag)
-    wh.append(ingest.new_raw_rows(ingest.raw_rows(responses), stored), "raw_weather", tag)
+    candidates = ingest.raw_rows(responses)
+    wh.append(ingest.new_raw_rows(candidates, stored, fetch_dates_of(responses)), "raw_weather", tag)
     return StageResult({"raw_weather": tag}, wh.read_run(spark, "raw_weather", tag))
 
 
 def process_stage(spark: SparkSession, wh: Warehouse, as_of, tag: str | None = None,
-                  raw: DataFrame | None = None) -> StageResult:
+                  raw: DataFrame | None = None, broadcast_rows: int = BROADCAST_ROWS) -> StageResult:
     """Clean every pending raw row, quarantine bad payloads with reasons.
 
     Pending means no marker and no clean row or reject refers to it, so a
     raw row ends in exactly one of clean and rejects, and a rerun, including
     one after a stopped run, adds nothing twice. ``raw`` narrows the work to
     given raw rows, such as one streaming micro-batch.
+
+    The queue's ids are written out first and counted; when there are at
+    most ``broadcast_rows`` of them they are broadcast, so the raw table is
+    filtered in place instead of being shuffled to find a small backlog.
     """
     as_of = as_utc(as_of)
     tag = tag or _tag(as_of, "process")
@@ -77,18 +93,29 @@ def process_stage(spark: SparkSession, wh: Warehouse, as_of, tag: str | None = N
     raw = raw if raw is not None else wh.read(spark, "raw_weather")
     clean = wh.read_excluding(spark, "clean_weather", tag)
     rejects = wh.read_excluding(spark, "rejects", tag)
-    queue = pending_rows(raw, clean, rejects)
+    ids = wh.stage(spark, pending_ids(raw, clean, rejects), f"pending-{tag}")
+    queue = pending_rows(raw, clean, rejects, ids=small_or_shuffled(ids, broadcast_rows))
     validated = wh.stage(spark, processing.validate(queue), f"validated-{tag}")
     wh.append(processing.clean_rows(validated, as_of), "clean_weather", tag)
     wh.append(processing.reject_rows(validated, as_of), "rejects", tag)
     return StageResult({"clean_weather": tag, "rejects": tag}, wh.read_run(spark, "clean_weather", tag))
 
 
-def new_snapshots(snapshots: DataFrame, stored: DataFrame) -> DataFrame:
-    """Snapshots for (location, window_end) pairs not stored yet."""
+def new_snapshots(snapshots: DataFrame, stored: DataFrame, first_end=None, last_end=None) -> DataFrame:
+    """Snapshots for (location, window_end) pairs not stored yet. Given the
+    range of window ends, only those dates of the stored history are read."""
+    if first_end is not None and "window_date" in stored.columns:
+        lo, hi = as_utc(first_end).date(), as_utc(last_end or first_end).date()
+        stored = stored.where(F.col("window_date").between(lo, hi))
     return snapshots.join(stored.select("location", "window_end"), ["location", "window_end"], "left_anti")
 
 
+def fetch_dates_of(responses: DataFrame) -> list[dt.date]:
+    """The distinct poll dates of a batch of responses: one value per
+    calendar day the batch spans, used to prune stored partitions."""
+    return [r[0] for r in responses.select(F.to_date("fetched_at")).distinct().collect() if r[0] is not None]
+
+
 def aggregate_stage(spark: SparkSession, wh: Warehouse, as_of, tag: str | None = None,
                     lookback_days: int = rollup.LOOKBACK_DAYS) -> StageResult:
     """Daily run: each location's three-day mean of hourly means, stamped
@@ -101,7 +128,7 @@ def aggregate_stage(spark: SparkSession, wh: Warehouse, as_of, tag: str | None =
     means = rollup.three_day_mean(clean, as_of, lookback_days)
     snaps = rollup.as_snapshots(rollup.stamp_window(means, as_of, lookback_days), as_of)
     stored = wh.read_excluding(spark, "weather_3day_agg", tag)
-    wh.append(new_snapshots(snaps, stored), "weather_3day_agg", tag)
+    wh.append(new_snapshots(snaps, stored, as_of), "weather_3day_agg", tag)
     return StageResult({"weather_3day_agg": tag}, wh.read_run(spark, "weather_3day_agg", tag))
 
 
@@ -115,7 +142,7 @@ def snapshot_backfill(spark: SparkSession, wh: Warehouse, first_end, last_end, t
     means = rollup.backfill_means(clean, first_end, last_end, lookback_days)
     snaps = rollup.snapshots_at_ends(means, lookback_days)
     stored = wh.read_excluding(spark, "weather_3day_agg", tag)
-    wh.append(new_snapshots(snaps, stored), "weather_3day_agg", tag)
+    wh.append(new_snapshots(snaps, stored, first_end, last_end), "weather_3day_agg", tag)
     return StageResult({"weather_3day_agg": tag}, wh.read_run(spark, "weather_3day_agg", tag))
 
 
