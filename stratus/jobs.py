@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stratus.functions.timefns import event_time, hour_floor, local_to_utc
 from stratus.operators import incremental, ingest, monitoring, processing, quality, rollup
@@ -77,6 +78,14 @@ def snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollup.snapshot_drift(_t(spark, data_dir, "weather_3day_agg"), _t(spark, data_dir, "clean_weather"))
 
 
+def subtract_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.snapshot_windows(_t(spark, data_dir, "weather_3day_agg"))
+
+
+def snapshot_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.snapshot_coverage(_t(spark, data_dir, "locations"), _t(spark, data_dir, "weather_3day_agg"))
+
+
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.latest_snapshot(_t(spark, data_dir, "weather_3day_agg"))
 
@@ -220,6 +229,10 @@ def event_time_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.event_time_lag(_t(spark, data_dir, "clean_weather"))
 
 
+def condition_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.condition_vocabulary(_t(spark, data_dir, "clean_weather"))
+
+
 def ingest_cycle_timing(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.ingest_cycle_timing(_t(spark, data_dir, "raw_weather"))
 
@@ -250,6 +263,21 @@ def redact_fetch_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- stages and table round trips ----------------------------------------------------
 
 
+def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create every pipeline table that is missing in a warehouse seeded with
+    the given tables; report each table's column count and rows."""
+    wh = _warehouse(spark, data_dir, "create")
+    wh.create_tables(spark)
+    from stratus.schemas import TABLE_SCHEMAS
+    parts = [wh.read(spark, t).agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(t).alias("table_name"), F.lit(len(TABLE_SCHEMAS[t].fields)).alias("columns"), "rows")
+        for t in TABLE_SCHEMAS]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return _t(spark, data_dir, "raw_weather")
 

@@ -83,10 +83,7 @@ def mark_processed(raw: DataFrame, clean: DataFrame) -> DataFrame:
 
 def clean_duplicate_repair(clean: DataFrame) -> DataFrame:
     """One clean row per raw id: the first written (earliest processed_at,
-    then smallest id), all columns copied."""
-    cols = [c for c in clean.columns if c != "raw_id"]
-    picked = clean.groupBy("raw_id").agg(
-        F.min_by(F.struct(*cols), F.struct(F.col("processed_at"), F.col("id"))).alias("_row")
-    )
-    out = picked.select("raw_id", *[F.col(f"_row.{c}").alias(c) for c in cols])
-    return out.select(*clean.columns)
+    then smallest id), all columns copied. One shuffle by raw id."""
+    first = Window.partitionBy("raw_id").orderBy(F.col("processed_at"), F.col("id"))
+    ranked = clean.withColumn("_copy", F.row_number().over(first))
+    return ranked.where(F.col("_copy") == 1).select(*clean.columns)

@@ -59,3 +59,16 @@ def ingest_cycle_timing(raw: DataFrame) -> DataFrame:
     span = seconds_between(ntz_micros("last_at"), ntz_micros("first_at"))
     return per_cycle.withColumn("span_s", span).withColumn(
         "rate", F.when(F.col("span_s") != 0, (F.col("rows") - 1) / F.col("span_s")))
+
+
+def condition_vocabulary(clean: DataFrame) -> DataFrame:
+    """Condition texts folded to lower case with runs of white space
+    (Unicode spaces included) collapsed and trimmed: per folded text, the
+    readings, the distinct spellings and the locations using it."""
+    folded = F.trim(F.regexp_replace(F.lower(F.col("condition")), r"[\s\p{Z}]+", " "))
+    rows = clean.select("location", "condition", folded.alias("folded"))
+    return rows.groupBy("folded").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_distinct("condition").alias("spellings"),
+        F.count_distinct("location").alias("locations"),
+    )

@@ -131,3 +131,21 @@ def lineage_audit(clean: DataFrame, raw: DataFrame) -> DataFrame:
         ))
     diffs = flat.select(F.col("_clean_id").alias("id"), F.explode(F.array(*checks)).alias("_d"))
     return diffs.where("_d._differs").select("id", "_d.column", "_d.clean_value", "_d.raw_value")
+
+
+def snapshot_windows(snapshots: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Each stored snapshot's window end minus the lookback, and whether the
+    stored window start equals it."""
+    cutoff = F.timestamp_add("DAY", F.lit(-lookback_days), F.col("window_end"))
+    return snapshots.select("id", "location", "window_start", "window_end", cutoff.alias("cutoff"),
+                            (F.col("window_start") == cutoff).alias("consistent"))
+
+
+def snapshot_coverage(locations: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Per UTC day of stored window ends, how many listed keys have a
+    snapshot and how many have none: a gap shows a missed or partial run."""
+    keys = location_source(locations)
+    listed = keys.count()
+    per_day = snapshots.select("location", F.to_date(instant_to_utc_wall("window_end")).alias("day")).distinct()
+    covered = per_day.join(keys, "location", "left_semi").groupBy("day").agg(F.count(F.lit(1)).alias("covered"))
+    return covered.select("day", "covered", (F.lit(listed) - F.col("covered")).alias("missing"))
