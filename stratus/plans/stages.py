@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.functions.timefns import as_utc
+from stratus.functions.timefns import as_utc, instant_literal, ntz_literal
 from stratus.operators import ingest, processing, rollup
 from stratus.operators.incremental import pending_ids, pending_rows
 from stratus.sources.tables import Warehouse, new_run_tag
@@ -75,7 +75,8 @@ def raw_append(spark: SparkSession, wh: Warehouse, responses: DataFrame, as_of=N
 
 
 def process_stage(spark: SparkSession, wh: Warehouse, as_of, tag: str | None = None,
-                  raw: DataFrame | None = None, broadcast_rows: int = BROADCAST_ROWS) -> StageResult:
+                  raw: DataFrame | None = None, broadcast_rows: int = BROADCAST_ROWS,
+                  fetched_since: dt.datetime | None = None) -> StageResult:
     """Clean every pending raw row, quarantine bad payloads with reasons.
 
     Pending means no marker and no clean row or reject refers to it, so a
@@ -83,6 +84,9 @@ def process_stage(spark: SparkSession, wh: Warehouse, as_of, tag: str | None = N
     one after a stopped run, adds nothing twice. ``raw`` narrows the work to
     given raw rows, such as one streaming micro-batch.
 
+    ``fetched_since`` (the earliest fetch time among ``raw``) bounds the
+    lookup of earlier clean rows and rejects.
+
     The queue's ids are written out first and counted; when there are at
     most ``broadcast_rows`` of them they are broadcast, so the raw table is
     filtered in place instead of being shuffled to find a small backlog.
@@ -93,6 +97,12 @@ def process_stage(spark: SparkSession, wh: Warehouse, as_of, tag: str | None = N
     raw = raw if raw is not None else wh.read(spark, "raw_weather")
     clean = wh.read_excluding(spark, "clean_weather", tag)
     rejects = wh.read_excluding(spark, "rejects", tag)
+    if fetched_since is not None:
+        # A clean row carries its raw row's fetch time and a reject is written
+        # after the fetch, so rows older than the work cannot refer to it;
+        # Parquet statistics then skip most of both tables.
+        clean = clean.where(F.col("fetched_at") >= ntz_literal(fetched_since))
+        rejects = rejects.where(F.col("rejected_at") >= instant_literal(fetched_since))
     ids = wh.stage(spark, pending_ids(raw, clean, rejects), f"pending-{tag}")
     queue = pending_rows(raw, clean, rejects, ids=small_or_shuffled(ids, broadcast_rows))
     validated = wh.stage(spark, processing.validate(queue), f"validated-{tag}")

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from stratus.functions.timefns import day_floor, hour_floor, ntz_literal
 from stratus.operators.rollup import LOOKBACK_DAYS, with_observed_at
@@ -52,12 +53,16 @@ def start_ingest(responses: DataFrame, wh: Warehouse, checkpoint: str, trigger=N
 def start_process(raw: DataFrame, wh: Warehouse, checkpoint: str, trigger=None,
                   name: str = "process") -> StreamingQuery:
     """Clean each new raw row as it arrives and quarantine bad ones; rows
-    are stamped with their micro-batch's clock reading."""
+    are stamped with their micro-batch's clock reading. Each batch looks up
+    earlier clean rows and rejects only from its own first fetch time on."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        first = batch.agg(F.min("fetched_at")).first()[0]
+        if first is None:
+            return
         stages.process_stage(spark, wh, dt.datetime.now(dt.timezone.utc), tag=_batch_tag(name, batch_id),
-                             raw=batch)
+                             raw=batch, fetched_since=first)
 
     return (raw.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or PROCESSING_INTERVAL)).start())
@@ -71,26 +76,38 @@ def hourly_sums_stream(clean: DataFrame) -> DataFrame:
         F.sum("temp_f").alias("temp_sum"), F.count("temp_f").alias("readings"))
 
 
+def _write_changes(batch: DataFrame, folder: str, batch_id: int) -> None:
+    """Record the hours one micro-batch changed, filed by batch and by the
+    hour's date; rewriting a replayed batch replaces its own files."""
+    changed = batch.select("location", "hour", "temp_sum", "readings",
+                           (F.col("temp_sum") / F.col("readings")).alias("hourly_avg"),
+                           F.to_date("hour").alias(HOUR_DATE))
+    changed.write.mode("overwrite").partitionBy(HOUR_DATE).parquet(f"{folder}/{BATCH_COLUMN}={batch_id}")
+
+
 def start_hourly_mean(clean: DataFrame, out: str, checkpoint: str, trigger=None) -> StreamingQuery:
     """Keep hourly means up to date: each micro-batch writes the hours it
     changed, under its batch id, to ``out``."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select("location", "hour", "temp_sum", "readings",
-                               (F.col("temp_sum") / F.col("readings")).alias("hourly_avg"))
-        changed.write.mode("overwrite").parquet(f"{out}/{BATCH_COLUMN}={batch_id}")
+        _write_changes(batch, out, batch_id)
 
     return (hourly_sums_stream(clean).writeStream.outputMode("update").foreachBatch(each_batch)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": "1 minute"}))
             .start())
 
 
-_HOURLY_CHANGES = "location string, hour timestamp_ntz, temp_sum double, readings long, hourly_avg double, batch long"
+HOUR_DATE = "hour_date"
+_HOURLY_CHANGES = ("location string, hour timestamp_ntz, temp_sum double, readings long, hourly_avg double, "
+                   "batch long, hour_date date")
 
 
-def read_hourly_mean(spark: SparkSession, out: str) -> DataFrame:
-    """The current hourly means: the latest change of each hour."""
+def read_hourly_mean(spark: SparkSession, out: str, since: dt.datetime | None = None) -> DataFrame:
+    """The current hourly means: the latest change of each hour. ``since``
+    reads only the date partitions from that day on."""
     changes = spark.read.schema(_HOURLY_CHANGES).option("basePath", out).parquet(out)
+    if since is not None:
+        changes = changes.where(F.col(HOUR_DATE) >= F.lit(since.date()))
     return changes.groupBy("location", "hour").agg(
         F.max_by("hourly_avg", BATCH_COLUMN).alias("hourly_avg"))
 
@@ -133,6 +150,20 @@ def _emit(hourly: DataFrame, keys: DataFrame, lookback_days: int) -> DataFrame:
                       .alias("window_start"), "window_end", "avg_temp_f")
 
 
+_PROGRESS = "latest timestamp_ntz, batch long"
+
+
+def _progress(spark: SparkSession, out: str, batch_id: int):
+    """The latest event hour seen through micro-batch ``batch_id``, or None."""
+    if batch_id < 0:
+        return None
+    try:
+        row = spark.read.schema(_PROGRESS).parquet(f"{out}/_progress/{BATCH_COLUMN}={batch_id}").first()
+    except AnalysisException:
+        return None
+    return row["latest"] if row else None
+
+
 def start_rolling_mean(clean: DataFrame, out: str, checkpoint: str, trigger=None,
                        lookback_days: int = LOOKBACK_DAYS, delay: dt.timedelta = dt.timedelta(0)
                        ) -> StreamingQuery:
@@ -140,36 +171,38 @@ def start_rolling_mean(clean: DataFrame, out: str, checkpoint: str, trigger=None
     time, less ``delay``, has passed that midnight.
 
     Hourly sums live in the state store. Each micro-batch records the hours
-    it changed under ``out/_hours`` and writes, under its batch id, the
-    windows that just closed plus every closed window a late reading changed,
-    so the latest row per window always counts every reading.
+    it changed under ``out/_hours`` (by hour date) and its progress, then
+    writes, under its batch id, the windows that just closed plus every
+    closed window a late reading changed, so the latest row per window
+    always counts every reading. Only the date partitions those windows
+    cover are read back.
     """
     hours_dir = f"{out}/_hours"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        changed = batch.select("location", "hour", "temp_sum", "readings",
-                               (F.col("temp_sum") / F.col("readings")).alias("hourly_avg"))
-        changed.write.mode("overwrite").parquet(f"{hours_dir}/{BATCH_COLUMN}={batch_id}")
-        changes = spark.read.schema(_HOURLY_CHANGES).option("basePath", hours_dir).parquet(hours_dir)
-        marks = changes.agg(
-            F.max("hour").alias("latest"),
-            F.max(F.when(F.col(BATCH_COLUMN) < batch_id, F.col("hour"))).alias("previous"),
-        ).first()
-        now_closed = _closed_through(marks["latest"], delay)
-        was_closed = _closed_through(marks["previous"], delay)
+        _write_changes(batch, hours_dir, batch_id)
+        # Read the recorded changes back rather than re-running the stateful batch.
+        changed = spark.read.parquet(f"{hours_dir}/{BATCH_COLUMN}={batch_id}")
+        span = changed.agg(F.min("hour").alias("first"), F.max("hour").alias("last")).first()
+        previous = _progress(spark, out, batch_id - 1)
+        latest = max([t for t in (previous, span["last"]) if t is not None], default=None)
+        spark.createDataFrame([(latest, batch_id)], _PROGRESS).write.mode("overwrite").parquet(
+            f"{out}/_progress/{BATCH_COLUMN}={batch_id}")
+        now_closed = _closed_through(latest, delay)
+        was_closed = _closed_through(previous, delay)
         if now_closed is None:
             return
-        hourly = read_hourly_mean(spark, hours_dir)
+        lookback = dt.timedelta(days=lookback_days - 1)
+        starts = [t - lookback for t in (was_closed, span["first"]) if t is not None]
+        since = min(starts) if was_closed is not None else None
+        hourly = read_hourly_mean(spark, hours_dir, since)
         fanned = hourly.select("location", _ends_of("hour", lookback_days).alias("window_end"))
-        newly = fanned.where(F.col("window_end") <= ntz_literal(now_closed))
+        keys = fanned.where(F.col("window_end") <= ntz_literal(now_closed))
         if was_closed is not None:
-            newly = newly.where(F.col("window_end") > ntz_literal(was_closed))
-        keys = newly
-        if was_closed is not None:
-            late = spark.read.parquet(f"{hours_dir}/{BATCH_COLUMN}={batch_id}").select(
-                "location", _ends_of("hour", lookback_days).alias("window_end")
-            ).where(F.col("window_end") <= ntz_literal(was_closed))
+            keys = keys.where(F.col("window_end") > ntz_literal(was_closed))
+            late = changed.select("location", _ends_of("hour", lookback_days).alias("window_end")).where(
+                F.col("window_end") <= ntz_literal(was_closed))
             keys = keys.unionByName(late)
         _emit(hourly, keys.distinct(), lookback_days).write.mode("overwrite").parquet(
             f"{out}/{BATCH_COLUMN}={batch_id}")
@@ -183,13 +216,15 @@ def flush_rolling_mean(spark: SparkSession, out: str, lookback_days: int = LOOKB
                        delay: dt.timedelta = dt.timedelta(0)) -> None:
     """At the end of a bounded run, emit the windows event time has not
     closed yet, so the output covers every reading."""
-    hours_dir = f"{out}/_hours"
-    changes = spark.read.schema(_HOURLY_CHANGES).option("basePath", hours_dir).parquet(hours_dir)
-    marks = changes.agg(F.max("hour").alias("latest"), F.max(BATCH_COLUMN).alias("last_batch")).first()
+    try:
+        marks = spark.read.schema(_PROGRESS).parquet(f"{out}/_progress").agg(
+            F.max("latest").alias("latest"), F.max(BATCH_COLUMN).alias("last_batch")).first()
+    except AnalysisException:
+        return
     if marks["latest"] is None:
         return
     closed = _closed_through(marks["latest"], delay)
-    hourly = read_hourly_mean(spark, hours_dir)
+    hourly = read_hourly_mean(spark, f"{out}/_hours", closed - dt.timedelta(days=lookback_days - 1))
     keys = hourly.select("location", _ends_of("hour", lookback_days).alias("window_end")).where(
         F.col("window_end") > ntz_literal(closed)).distinct()
     _emit(hourly, keys, lookback_days).write.mode("overwrite").parquet(
