@@ -1,10 +1,10 @@
 """Turning raw payloads into typed clean rows, or into rejects with reasons.
 
-The reference behaviour copies 18 fields out of the payload's ``current``
-object with no conversion. Here each payload is parsed once, strictly, and
-split: a payload with every field present and well typed becomes a clean
-row; anything else becomes a reject naming every failing field, so a bad
-payload never blocks the rest of the queue.
+A clean row copies 18 fields out of the payload's ``current`` object with
+no conversion. Each payload is parsed once, strictly, and split: a payload
+with every field present and well typed becomes a clean row; anything else
+becomes a reject naming every failing field, so a bad payload never blocks
+the rest of the queue.
 """
 
 from __future__ import annotations

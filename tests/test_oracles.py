@@ -1,4 +1,4 @@
-"""Each job that has reference SQL beside it equals that SQL run by DuckDB
+"""Each job that has expected-result SQL beside it equals that SQL run by DuckDB
 over the same tables, compared as multisets of rows."""
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ SQL_FILES = sorted(SQL_DIR.glob("*.sql"))
 
 
 @pytest.mark.parametrize("sql_file", SQL_FILES, ids=[p.stem for p in SQL_FILES])
-def test_job_equals_reference_sql(spark, table_dirs, sql_file):
+def test_job_equals_expected_sql(spark, table_dirs, sql_file):
     job = getattr(jobs, sql_file.stem)
     for data_dir in table_dirs:
         got = job(spark, data_dir).toPandas()
@@ -22,7 +22,7 @@ def test_job_equals_reference_sql(spark, table_dirs, sql_file):
         assert len(got) > 0 or sql_file.stem in {"natural_key_check"}
 
 
-def test_reference_sql_fails_on_an_injected_fault(spark, sf001):
+def test_expected_sql_fails_on_an_injected_fault(spark, sf001):
     """A wrong job must not pass: a flat mean differs from the hourly one."""
     from pyspark.sql import functions as F
 

@@ -10,7 +10,7 @@ import pytest
 
 from stratus.operators import processing
 from stratus.sources.tables import read_declared
-from tests import payload_reference as ref
+from tests import payload_rules as ref
 
 # Made-up provider responses for the test.
 GOOD = {"current": {"last_updated": "2026-04-18 10:15", "temp_c": 20.0, "temp_f": 68.0,
@@ -82,14 +82,14 @@ def _same(a, b) -> bool:
     return a == b
 
 
-def test_fields_match_reference(raw_cases):
+def test_fields_follow_the_rules(raw_cases):
     got = {r.id: r.asDict() for r in processing.flatten_payload(raw_cases).collect()}
     for name, body in CASES.items():
         want = ref.fields(body)
         assert all(_same(want[k], got[name][k]) for k in ref.FIELDS), (name, want, got[name])
 
 
-def test_errors_match_reference(raw_cases):
+def test_errors_follow_the_rules(raw_cases):
     got = {r.id: list(r.errors) for r in processing.required_fields(raw_cases).collect()}
     for name, body in CASES.items():
         assert got[name] == ref.errors(body), name
@@ -108,7 +108,7 @@ def test_json_failures_and_condition_text(raw_cases):
     assert text["condition_object"] is None and text["two_objects"] is None
 
 
-def test_every_stored_payload_matches_reference(spark, table_dirs):
+def test_every_stored_payload_follows_the_rules(spark, table_dirs):
     for data_dir in table_dirs:
         raw = read_declared(spark, f"{data_dir}/raw_weather.parquet", "raw_weather")
         bodies = {r.id: r.payload for r in raw.select("id", "payload").collect()}

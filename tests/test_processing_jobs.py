@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 
 from stratus import jobs
-from tests import payload_reference as ref
+from tests import payload_rules as ref
 from tests.compare import SQL_DIR, duckdb_result
 
 

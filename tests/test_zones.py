@@ -7,7 +7,7 @@ from collections import defaultdict
 from zoneinfo import ZoneInfo
 
 from stratus import jobs
-from tests import payload_reference as ref
+from tests import payload_rules as ref
 
 UTC = dt.timezone.utc
 ZONE = "America/New_York"
