@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.functions.ids import snapshot_id
+from stratus.session import shared_folder
 from stratus.functions.timefns import (
     as_utc,
     day_floor,
@@ -245,12 +246,19 @@ def snapshot_drift(snapshots: DataFrame, clean: DataFrame, lookback_days: int =
     from the latest hour backwards give every "from this hour on" total at
     once; each snapshot looks up the first full hour after its cutoff and
     adds the part of the cutoff hour it covers (stored runs may end a
-    fraction of a second after midnight).
+    fraction of a second after midnight). Runs one job eagerly to
+    checkpoint the per-event-time sums.
     """
     obs = observations(clean)
+    # One row per location and distinct event time: bounded by the time span,
+    # not by data volume. Both branches below read it, so it is computed once
+    # and written to the shared checkpoint folder, which also keeps Catalyst
+    # from copying the event-time parse into each branch's scan.
     fine = obs.groupBy("location", "observed_at").agg(
         F.sum("temp_f").alias("temp_sum"), F.count("temp_f").alias("readings")
     ).withColumn("hour", hour_floor("observed_at"))
+    shared_folder(fine.sparkSession)
+    fine = fine.checkpoint(eager=True)
     hourly = fine.groupBy("location", "hour").agg(
         (F.sum("temp_sum") / F.sum("readings")).alias("hourly_avg")
     )

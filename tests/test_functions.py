@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stratus.functions.ids import natural_id, raw_id, snapshot_id
 from stratus.functions.text import key_text, location_code, redact_key_params
 from stratus.functions.timefns import (
-    event_time, format_micros, hour_floor, instant_to_utc_wall, local_to_utc, utc_wall_to_instant,
+    event_time, format_micros, hour_floor, instant_to_utc_wall, local_to_utc, ntz_micros, utc_wall_to_instant,
 )
 
 EVENT_TIMES = [
@@ -71,6 +71,19 @@ def test_local_to_utc_handles_clock_changes(spark):
                    "2025-07-01 16:00:00.000000", "2025-01-15 17:00:00.000000"]
 
 
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Europe/Berlin"])
+def test_micros_ignore_session_zone(spark, zone):
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        texts = ["2025-03-09 02:30:00.123456", "2025-03-30 02:30:00", "2025-11-02 01:30:00", "1969-12-31 23:59:59.5"]
+        df = spark.createDataFrame([(t,) for t in texts], "s string").select(F.col("s").cast("timestamp_ntz").alias("t"))
+        got = [r.m for r in df.select(ntz_micros("t").alias("m")).collect()]
+        epoch = dt.datetime(1970, 1, 1)
+        assert got == [(dt.datetime.fromisoformat(t) - epoch) // dt.timedelta(microseconds=1) for t in texts]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
 def test_instant_wall_round_trip(spark, zone):
     spark.conf.set("spark.sql.session.timeZone", zone)
