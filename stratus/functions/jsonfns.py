@@ -2,9 +2,10 @@
 
 Spark's JSON reader stops after the first complete value, so trailing junk
 or a second object would pass unnoticed. Every payload is therefore parsed
-inside a wrapper object whose last field is the payload's own md5: the
+inside a wrapper object whose last field is the payload's own hash: the
 sentinel only comes back intact when the whole body was consumed as exactly
-one JSON value. The same single parse yields the typed fields; keys match
+one JSON value (trailing text would have to contain the hash of the whole
+body to pass). The same single parse yields the typed fields; keys match
 case-sensitively and a repeated key keeps its last value.
 """
 
@@ -33,10 +34,15 @@ _WRAPPED_DDL = f"struct<v: {PAYLOAD_DDL}, z: string>"
 _OBJECT_START = r"\A[ \t\n\r]*\{"
 
 
+def _sentinel(p: Column) -> Column:
+    """The payload's own 64-bit hash, as text."""
+    return F.xxhash64(p).cast("string")
+
+
 def parse_payload(payload) -> Column:
     """Parse a payload once; returns ``struct<v: payload, z: sentinel>``."""
     p = F.col(payload) if isinstance(payload, str) else payload
-    wrapped = F.concat(F.lit('{"v":'), p, F.lit(',"z":"'), F.md5(p), F.lit('"}'))
+    wrapped = F.concat(F.lit('{"v":'), p, F.lit(',"z":"'), _sentinel(p), F.lit('"}'))
     return F.from_json(wrapped, _WRAPPED_DDL, STRICT_JSON)
 
 
@@ -44,7 +50,7 @@ def is_single_object(payload, parsed: Column) -> Column:
     """True when the body is exactly one JSON object (white space around it
     allowed); never null."""
     p = F.col(payload) if isinstance(payload, str) else payload
-    return F.coalesce((parsed["z"] == F.md5(p)) & p.rlike(_OBJECT_START), F.lit(False))
+    return F.coalesce((parsed["z"] == _sentinel(p)) & p.rlike(_OBJECT_START), F.lit(False))
 
 
 def _typed_text_is_other(payload: Column, text: Column) -> Column:

@@ -52,21 +52,16 @@ def event_date_prefix_filter(text, cutoff: dt.datetime) -> Column:
     return _col(text) >= F.lit(cutoff.strftime("%Y-%m-%d"))
 
 
-def _floor_to(ts, unit_micros: int) -> Column:
-    """Floor a zoneless time to a multiple of ``unit_micros`` since 1970,
-    reading its argument once so Catalyst never has to copy it."""
-    steps = F.floor(ntz_micros(ts) / F.lit(unit_micros))
-    return F.timestamp_add("MICROSECOND", steps * F.lit(unit_micros), F.expr(_EPOCH_NTZ))
-
-
 def hour_floor(ts) -> Column:
     """Zoneless timestamp with minutes, seconds and fractions set to zero."""
-    return _floor_to(ts, 3_600_000_000)
+    t = _col(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
 
 
 def day_floor(ts) -> Column:
     """Zoneless midnight starting the day of ``ts``."""
-    return _floor_to(ts, 86_400_000_000)
+    t = _col(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.lit(0), F.lit(0), F.lit(0))
 
 
 def local_to_utc(ts, source_tz: str) -> Column:
@@ -79,11 +74,14 @@ def local_to_utc(ts, source_tz: str) -> Column:
 def ntz_micros(ts) -> Column:
     """Microseconds from 1970-01-01 00:00 to a zoneless time, read as UTC.
 
-    Subtracting zoneless times yields an exact interval; ``timestamp_diff``
-    would route the values through the session zone and shift wall times
-    that fall in a daylight-saving gap."""
-    seconds = (_col(ts) - F.expr(_EPOCH_NTZ)).cast("interval second").cast("decimal(24,6)")
-    return (seconds * F.lit(1_000_000)).cast("bigint")
+    Built from the calendar fields, which never depend on the session
+    zone; ``timestamp_diff`` would route the value through the session zone
+    and shift wall times that fall in a daylight-saving gap."""
+    t = _col(ts)
+    day_micros = F.unix_date(F.to_date(t)).cast("bigint") * F.lit(86_400_000_000)
+    clock = (F.hour(t).cast("bigint") * F.lit(3_600) + F.minute(t).cast("bigint") * F.lit(60)) * F.lit(1_000_000)
+    second_micros = (F.extract(F.lit("SECOND"), t) * F.lit(1_000_000)).cast("bigint")
+    return day_micros + clock + second_micros
 
 
 def instant_to_utc_wall(ts) -> Column:

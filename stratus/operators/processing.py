@@ -9,7 +9,7 @@ the rest of the queue.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.functions.ids import clean_id
@@ -19,19 +19,38 @@ from stratus.operators.incremental import distinct_raw
 from stratus.schemas import CLEAN_COLUMNS, PAYLOAD_FIELDS
 
 
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    """Keep one row per id from rows carrying ``processed_at``, ``_hash``
+    (of the payload), ``location`` and ``fetched_at``: the marked copy, then
+    the earliest marker, then the smaller payload hash."""
+    first = Window.partitionBy("id").orderBy(
+        F.col("processed_at").isNull(), F.col("processed_at"), F.col("_hash"), F.col("location"), F.col("fetched_at"))
+    ranked = rows.withColumn("_copy", F.row_number().over(first))
+    return ranked.where(F.col("_copy") == 1).drop("_copy", "_hash", "processed_at")
+
+
+def parsed_rows(raw: DataFrame) -> DataFrame:
+    """Every stored raw row parsed, then one row per id: ``id``,
+    ``location``, ``fetched_at``, the 18 fields, ``_ok_body`` and
+    ``errors``. Parsing happens before the shuffle, so only parsed fields
+    move, never the payload text. Copies of an id are identical as stored;
+    should they differ, ``_one_per_id`` picks one deterministically."""
+    rows = raw.select("id", "location", "fetched_at", "processed_at", "payload")
+    parsed = with_payload_fields(rows).withColumn("errors", required_field_errors())
+    return _one_per_id(parsed.withColumn("_hash", F.xxhash64("payload")).drop("payload"))
+
+
 def flatten_payload(raw: DataFrame) -> DataFrame:
     """One row per raw id: id, location, fetched_at and the 18 typed fields,
     null where a field is absent, null or mistyped, all null when the body
     is not one JSON object."""
-    rows = distinct_raw(raw, ("id", "location", "fetched_at", "payload"))
-    return with_payload_fields(rows).select("id", "location", "fetched_at", *PAYLOAD_FIELDS)
+    return parsed_rows(raw).select("id", "location", "fetched_at", *PAYLOAD_FIELDS)
 
 
 def required_fields(raw: DataFrame) -> DataFrame:
     """One row per raw id with the list of failing fields (empty when the
     payload can become a clean row)."""
-    rows = distinct_raw(raw, ("id", "payload"))
-    return with_payload_fields(rows).select("id", required_field_errors().alias("errors"))
+    return parsed_rows(raw).select("id", "errors")
 
 
 def carry_lineage(raw: DataFrame, as_of) -> DataFrame:
@@ -84,16 +103,20 @@ def reject_reason_summary(rejects: DataFrame) -> DataFrame:
 
 
 def json_parse_failures(raw: DataFrame) -> DataFrame:
-    """Raw rows whose body is not exactly one JSON object, kept for diagnosis."""
-    rows = distinct_raw(raw, ("id", "payload"))
-    return rows.where(~is_single_object("payload", parse_payload("payload"))).select("id", "payload")
+    """Raw rows whose body is not exactly one JSON object, kept for diagnosis.
+    Only failing bodies travel through the shuffle."""
+    rows = raw.select("id", "location", "fetched_at", "processed_at", "payload")
+    bad = ~is_single_object("payload", parse_payload("payload"))
+    slim = rows.withColumn("_bad", bad).select(
+        "id", "location", "fetched_at", "processed_at", "_bad", F.xxhash64("payload").alias("_hash"),
+        F.when(F.col("_bad"), F.col("payload")).alias("payload"))
+    return _one_per_id(slim).where(F.col("_bad")).select("id", "payload")
 
 
 def condition_text(raw: DataFrame) -> DataFrame:
     """``current.condition.text`` of each raw payload: strings as they are,
     numbers as written, null when any step is missing or not an object."""
-    rows = distinct_raw(raw, ("id", "payload"))
-    return with_payload_fields(rows).select("id", F.col("condition").alias("condition_text"))
+    return parsed_rows(raw).select("id", F.col("condition").alias("condition_text"))
 
 
 def current_summary(clean: DataFrame) -> DataFrame:

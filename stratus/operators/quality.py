@@ -12,7 +12,6 @@ from stratus.functions.timefns import as_utc, format_micros, instant_to_utc_wall
 from stratus.operators.incremental import distinct_raw
 from stratus.operators.ingest import location_source
 from stratus.operators.rollup import LOOKBACK_DAYS, with_observed_at
-from stratus.functions.jsonfns import with_payload_fields
 from stratus.schemas import PAYLOAD_FIELDS
 
 
@@ -104,32 +103,36 @@ def latest_snapshot(snapshots: DataFrame) -> DataFrame:
     return best.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
-def _as_text(c, kind: str):
-    if kind == "ntz":
-        return format_micros(c)
-    return F.col(c).cast("string") if isinstance(c, str) else c.cast("string")
-
-
 def lineage_audit(clean: DataFrame, raw: DataFrame) -> DataFrame:
     """Clean rows that no longer match their raw payload: one row per clean
-    id and differing column, both values as text."""
-    raw_rows = distinct_raw(raw, ("id", "location", "fetched_at", "payload"))
+    id and differing column, both values as text. Raw payloads are parsed
+    before the join, so only parsed fields are shuffled."""
+    from stratus.operators.processing import parsed_rows
+
+    raw_fields = parsed_rows(raw).select(
+        "id", *[F.col(c).alias(f"r_{c}") for c in ("location", "fetched_at", *PAYLOAD_FIELDS)])
     pairs = clean.select(
         F.col("id").alias("_clean_id"), F.col("raw_id").alias("id"),
         *[F.col(c).alias(f"c_{c}") for c in ("location", "fetched_at", *PAYLOAD_FIELDS)],
-    ).join(raw_rows, "id", "inner")
-    flat = with_payload_fields(pairs)
+    ).join(raw_fields, "id", "inner")
+    names = ("location", "fetched_at", *PAYLOAD_FIELDS)
+    differs = {n: ~F.col(f"c_{n}").eqNullSafe(F.col(f"r_{n}")) for n in names}
+    # Nearly every pair matches: keep the rare differing pairs before
+    # building one row per compared column.
+    any_diff = differs[names[0]]
+    for n in names[1:]:
+        any_diff = any_diff | differs[n]
     checks = []
-    for name in ("location", "fetched_at", *PAYLOAD_FIELDS):
-        kind = "ntz" if name == "fetched_at" else "other"
-        c_val, r_val = F.col(f"c_{name}"), F.col(name)
+    for name in names:
+        c_val, r_val = F.col(f"c_{name}"), F.col(f"r_{name}")
+        as_text = format_micros if name == "fetched_at" else (lambda c: c.cast("string"))
         checks.append(F.struct(
             F.lit(name).alias("column"),
-            (format_micros(c_val) if kind == "ntz" else c_val.cast("string")).alias("clean_value"),
-            (format_micros(r_val) if kind == "ntz" else r_val.cast("string")).alias("raw_value"),
-            (~c_val.eqNullSafe(r_val)).alias("_differs"),
+            as_text(c_val).alias("clean_value"),
+            as_text(r_val).alias("raw_value"),
+            differs[name].alias("_differs"),
         ))
-    diffs = flat.select(F.col("_clean_id").alias("id"), F.explode(F.array(*checks)).alias("_d"))
+    diffs = pairs.where(any_diff).select(F.col("_clean_id").alias("id"), F.explode(F.array(*checks)).alias("_d"))
     return diffs.where("_d._differs").select("id", "_d.column", "_d.clean_value", "_d.raw_value")
 
 
