@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from stratus.functions.timefns import event_time, hour_floor, local_to_utc
 from stratus.operators import incremental, ingest, monitoring, processing, quality, rollup
 from stratus.plans import stages
-from stratus.session import new_run_folder
+from stratus.session import new_run_folder, shared_folder
 from stratus.sources import exchange
 from stratus.sources.tables import Warehouse, read_declared
 from stratus.streaming import pipeline as streams
@@ -185,8 +185,13 @@ def reject_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pending_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The processing work queue: unmarked raw rows no clean row refers to."""
-    return incremental.pending_rows(_t(spark, data_dir, "raw_weather"), _t(spark, data_dir, "clean_weather"))
+    """The processing work queue: unmarked raw rows no clean row refers to.
+    The queue's ids are found first and checkpointed; the wide raw rows are
+    fetched with a broadcast of them when they are few."""
+    raw, clean = _t(spark, data_dir, "raw_weather"), _t(spark, data_dir, "clean_weather")
+    shared_folder(spark)
+    ids = incremental.pending_ids(raw, clean).checkpoint(eager=True)
+    return incremental.pending_rows(raw, clean, ids=incremental.small_or_shuffled(ids))
 
 
 def mark_processed(spark: SparkSession, data_dir: str) -> DataFrame:

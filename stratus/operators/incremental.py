@@ -14,6 +14,17 @@ from pyspark.sql import functions as F
 
 RAW_COLUMNS = ("id", "location", "fetched_at", "processed_at", "payload")
 
+# Largest id set broadcast to executors (about 50 MB of ids); beyond it the
+# raw table and the ids are shuffled together instead.
+BROADCAST_ROWS = 1_000_000
+
+
+def small_or_shuffled(ids: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``ids`` marked for broadcast when a count shows at most ``max_rows``
+    rows; otherwise unchanged, so the join shuffles both sides. Pass a
+    materialised frame (written or checkpointed) so the count is cheap."""
+    return F.broadcast(ids) if ids.count() <= max_rows else ids
+
 
 def distinct_raw(raw: DataFrame, columns=RAW_COLUMNS) -> DataFrame:
     """One row per raw id, keeping ``columns``.

@@ -17,21 +17,10 @@ from pyspark.sql import functions as F
 
 from stratus.functions.timefns import as_utc, instant_literal, ntz_literal
 from stratus.operators import ingest, processing, rollup
-from stratus.operators.incremental import pending_ids, pending_rows
+from stratus.operators.incremental import BROADCAST_ROWS, pending_ids, pending_rows, small_or_shuffled
 from stratus.sources.tables import Warehouse, new_run_tag
 
 
-# Largest id set broadcast to executors (about 50 MB of ids); beyond it the
-# raw table and the ids are shuffled together instead.
-BROADCAST_ROWS = 1_000_000
-
-
-def small_or_shuffled(ids: DataFrame, max_rows: int) -> DataFrame:
-    """``ids`` marked for broadcast when a count shows at most ``max_rows``
-    rows; otherwise unchanged, so the join shuffles both sides."""
-    return F.broadcast(ids) if ids.count() <= max_rows else ids
-
-
 @dataclass
 class StageResult:
     """What a stage appended: the write tag per table and the main rows."""
