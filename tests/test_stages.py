@@ -83,3 +83,15 @@ def test_backfill_rerun_adds_nothing(spark, wh):
     assert first.rows.count() > 0
     again = stages.snapshot_backfill(spark, wh, dt.datetime(2025, 11, 1), dt.datetime(2025, 11, 10))
     assert again.rows.count() == 0
+
+
+def test_replaying_a_tagged_write_replaces_it(spark, wh):
+    first = stages.ingest_stage(spark, wh, AS_OF, tag="batch-000000000007").rows.count()
+    stages.ingest_stage(spark, wh, AS_OF, tag="batch-000000000007")
+    assert first > 0
+    assert wh.read_appended(spark, "raw_weather").count() == first
+    processed = stages.process_stage(spark, wh, AS_OF, tag="batch-000000000008").rows.count()
+    stages.process_stage(spark, wh, AS_OF, tag="batch-000000000008")
+    appended = wh.read_appended(spark, "clean_weather")
+    assert appended.count() == processed
+    assert appended.groupBy("raw_id").count().where("count > 1").count() == 0
