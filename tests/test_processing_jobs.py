@@ -79,3 +79,43 @@ def test_lineage_audit_matches_field_comparison(spark, table_dirs):
                     want.add((c.id, k))
         got = {(r.id, r.column) for r in jobs.lineage_audit(spark, data_dir).collect()}
         assert got == want
+
+
+def _hourly_means(readings, cutoff):
+    """Brute-force mean of hourly means per location for event times at or
+    after ``cutoff``; ``readings`` holds (location, last_updated, temp_f)."""
+    from collections import defaultdict
+
+    per_hour = defaultdict(list)
+    for loc, text, temp in readings:
+        if not ref.event_time_ok(text):
+            continue
+        date, clock = text.split(" ")
+        h, m, *s = (int(x) for x in clock.split(":"))
+        t = dt.datetime(*(int(x) for x in date.split("-")), h, m, s[0] if s else 0)
+        if t >= cutoff:
+            per_hour[(loc, t.replace(minute=0, second=0))].append(temp)
+    per_loc = defaultdict(list)
+    for (loc, _), temps in per_hour.items():
+        per_loc[loc].append(sum(temps) / len(temps))
+    return {loc: sum(v) / len(v) for loc, v in per_loc.items()}
+
+
+def test_full_run_counts_rows_ingested_and_processed_in_the_run(spark, table_dirs):
+    for data_dir in table_dirs:
+        clean = duckdb_result(data_dir, "SELECT location, last_updated, temp_f FROM clean_weather")
+        readings = list(clean.itertuples(index=False, name=None))
+        new_raw = duckdb_result(data_dir, (SQL_DIR / "ingest_stage.sql").read_text())
+        pending = duckdb_result(data_dir, (SQL_DIR / "pending_rows.sql").read_text())
+        for rows in (new_raw, pending):
+            for r in rows.itertuples(index=False):
+                if not ref.errors(r.payload):
+                    f = ref.fields(r.payload)
+                    readings.append((r.location, f["last_updated"], f["temp_f"]))
+        stored = set(duckdb_result(
+            data_dir, "SELECT location FROM weather_3day_agg WHERE window_end = TIMESTAMPTZ '2025-12-01 00:00:00+00'"
+        )["location"])
+        want = {loc: round(v, 9) for loc, v in _hourly_means(readings, dt.datetime(2025, 11, 28)).items()
+                if loc not in stored}
+        got = {r.location: round(r.avg_temp_f, 9) for r in jobs.full_run(spark, data_dir).collect()}
+        assert got == want
