@@ -69,10 +69,19 @@ def _typed_text_is_other(payload: Column, text: Column) -> Column:
     )
 
 
+def _require_partial_results(df: DataFrame) -> None:
+    """Field-by-field validation needs Spark to keep the other fields when one
+    has the wrong type; without it a single bad field would null the whole
+    payload and every failure would read as 'payload'."""
+    if df.sparkSession.conf.get("spark.sql.json.enablePartialResults").lower() != "true":
+        raise RuntimeError("payload validation needs spark.sql.json.enablePartialResults=true")
+
+
 def with_payload_fields(df: DataFrame, payload: str = "payload") -> DataFrame:
     """Add the 18 typed payload fields, null where absent, null, mistyped or
     when the body is not one JSON object, plus ``_ok_body`` (one object
     holding an object ``current``). The payload is parsed once per row."""
+    _require_partial_results(df)
     p = F.col(payload)
     staged = df.withColumn("_parsed", parse_payload(p))
     current = F.col("_parsed.v.current")

@@ -119,3 +119,12 @@ def test_every_stored_payload_follows_the_rules(spark, table_dirs):
             want = ref.fields(body)
             assert all(_same(want[k], flat[rid][k]) for k in ref.FIELDS), rid
             assert errs[rid] == ref.errors(body), rid
+
+
+def test_validation_refuses_to_run_without_partial_results(spark, raw_cases):
+    spark.conf.set("spark.sql.json.enablePartialResults", "false")
+    try:
+        with pytest.raises(RuntimeError):
+            processing.required_fields(raw_cases)
+    finally:
+        spark.conf.set("spark.sql.json.enablePartialResults", "true")
