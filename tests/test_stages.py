@@ -95,3 +95,13 @@ def test_replaying_a_tagged_write_replaces_it(spark, wh):
     appended = wh.read_appended(spark, "clean_weather")
     assert appended.count() == processed
     assert appended.groupBy("raw_id").count().where("count > 1").count() == 0
+
+
+def test_create_tables_reports_seeded_and_created_tables(spark, sf001):
+    from stratus import jobs
+    from stratus.sources.tables import read_declared
+
+    got = {r.table_name: (r.columns, r.rows) for r in jobs.create_tables(spark, sf001).collect()}
+    assert got["fetch_failures"] == (4, 0) and got["rejects"] == (5, 0)
+    for table, columns in (("raw_weather", 5), ("clean_weather", 23), ("weather_3day_agg", 6)):
+        assert got[table] == (columns, read_declared(spark, f"{sf001}/{table}.parquet", table).count())
