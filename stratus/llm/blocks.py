@@ -14,7 +14,6 @@ from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -33,22 +32,27 @@ def _write_rows(rows: pa.RecordBatch, compression: str | None = None) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
+def _cut(batches: Iterator[pa.RecordBatch], text_col: str, block_bytes: int) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Slices of about ``block_bytes`` of text, with an id for each."""
+    block = TaskContext.get().partitionId() << 32
+    for batch in batches:
+        sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(text_col)), 0)).cumsum()
+        start = 0
+        while start < batch.num_rows:
+            before = sizes[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(sizes, before + block_bytes, side="right")))
+            yield block, batch.slice(start, end - start)
+            block += 1
+            start = end
+
+
 def document_blocks(docs: DataFrame, text_col: str = "text", block_bytes: int = 4 << 20) -> DataFrame:
     """Rows of (block, rows): an id and a compressed Arrow batch of whole
     documents with all their columns. Nulls and repeated rows stay as they are."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(text_col)), 0)).cumsum()
-            start = 0
-            while start < batch.num_rows:
-                before = sizes[start - 1] if start else 0
-                end = max(start + 1, int(np.searchsorted(sizes, before + block_bytes, side="right")))
-                raw = _write_rows(batch.slice(start, end - start), "zstd")
-                yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int64()), "rows": pa.array([raw], pa.binary())})
-                block += 1
-                start = end
+        for block, rows in _cut(batches, text_col, block_bytes):
+            yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int64()), "rows": pa.array([_write_rows(rows, "zstd")], pa.binary())})
 
     return docs.mapInArrow(run, "block long, rows binary")
 
@@ -66,31 +70,31 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[at[0] : at[-1]], at - at[0]
 
 
-def numbered_words(blocks: DataFrame, text_col: str = "text") -> DataFrame:
+def numbered_words(docs: DataFrame, text_col: str = "text", block_bytes: int = 4 << 20) -> DataFrame:
     """Blocks of words instead of text: ``tokens`` numbers the words of all
     documents, each followed by an end mark; ``ends`` has the border after each
     document, ``hashes`` one hash per distinct word by its number, and
     ``columns`` the other columns. Words are split at white space, with A-Z
     lower-cased."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for block, raw in zip(batch["block"], batch["rows"]):
-                rows = read_rows(raw)
-                data, borders = text_bytes(rows.column(text_col))
-                text = data.tobytes().lower()
-                numbers: defaultdict[bytes, int] = defaultdict(count().__next__)
-                tokens = []
-                for a, b in zip(borders[:-1].tolist(), borders[1:].tolist()):
-                    words = text[a:b].split()
-                    words.append(END)
-                    tokens.append(np.fromiter(map(numbers.__getitem__, words), np.uint32, len(words)))
-                ends = np.cumsum([len(t) for t in tokens])
-                hashes = np.fromiter(map(xxhash.xxh64_intdigest, numbers), np.uint64, len(numbers))
-                others = _write_rows(rows.select([c for c in rows.schema.names if c != text_col]))
-                yield pd.DataFrame([(block, others, squeeze(ends), squeeze(np.concatenate(tokens)), squeeze(hashes))], columns=["block", "columns", "ends", "tokens", "hashes"])
-
-    return blocks.mapInPandas(run, "block long, columns binary, ends binary, tokens binary, hashes binary")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, rows in _cut(batches, text_col, block_bytes):
+            data, borders = text_bytes(rows.column(text_col))
+            text = data.tobytes().lower()
+            numbers: defaultdict[bytes, int] = defaultdict(count().__next__)
+            tokens = []
+            for a, b in zip(borders[:-1].tolist(), borders[1:].tolist()):
+                words = text[a:b].split()
+                words.append(END)
+                tokens.append(np.fromiter(map(numbers.__getitem__, words), np.uint32, len(words)))
+            hashes = np.fromiter(map(xxhash.xxh64_intdigest, numbers), np.uint64, len(numbers))
+            done = {
+                "columns": _write_rows(rows.select([c for c in rows.schema.names if c != text_col])),
+                "ends": squeeze(np.cumsum([len(t) for t in tokens])), "tokens": squeeze(np.concatenate(tokens)), "hashes": squeeze(hashes),
+            }
+            yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int64())} | {k: pa.array([v], pa.binary()) for k, v in done.items()})
+
+    return docs.mapInArrow(run, "block long, columns binary, ends binary, tokens binary, hashes binary")
 
 
 def with_answers(blocks: DataFrame, answers: DataFrame) -> DataFrame:

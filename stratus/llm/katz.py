@@ -34,10 +34,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stratus.llm.blocks import bucket_borders, document_blocks, n_buckets, numbered_words, read_rows, squeeze, squeeze_sorted, unsqueeze, unsqueeze_sorted, with_answers
+from stratus.llm.blocks import bucket_borders, n_buckets, numbered_words, read_rows, squeeze, squeeze_sorted, unsqueeze, unsqueeze_sorted, with_answers
 from stratus.llm.staging import stage
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 MIX = np.uint64(0x9E3779B97F4A7C15)
 PAIR_BITS = ~np.uint64(0xFF)  # 56 bits tell pairs apart
 FITTED_COUNTS = 100
@@ -194,7 +194,7 @@ def katz_scores(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_co
     """
     buckets = n_buckets(docs)
     chosen = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(trains, F.lit(False)).alias("trains"))
-    encoded = stage(numbered_words(document_blocks(chosen, "text", BLOCK_BYTES)), "numbered-words")
+    encoded = stage(numbered_words(chosen, "text", BLOCK_BYTES), "numbered-words")
     asked = encoded.mapInPandas(_ask_counts(buckets), "kind int, bucket int, block long, keys binary, counts binary")
     counts = stage(asked.groupBy("kind", "bucket").applyInPandas(
         _tell_counts, "kind int, bucket int, block long, counts binary, owner binary, summary array<long>"), "ngram-counts")

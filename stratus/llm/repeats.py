@@ -40,6 +40,7 @@ from stratus.llm.suffixes import sort_suffixes
 WINDOW = 400
 ANCHOR = 100
 LEFT = WINDOW - ANCHOR  # bytes before an anchor that a window can cover
+TOGETHER = 8192  # anchors whose surroundings are sorted at a time
 BASE = 0x9E3779B97F4A7C15
 MIX = np.uint64(0xD6E8FEB86659FD93)
 
@@ -94,7 +95,8 @@ def find_anchors(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     at = np.flatnonzero(grams == highest)
     start, end = np.maximum(at - LEFT, 0), np.minimum(at + WINDOW, len(text))
     around = hashes(start, end) ^ ((at - start) * 1000 + end - at).astype(np.uint64) * MIX
-    return at, grams[at], around
+    # Anchors have small hashes by choice; mixed again, they spread evenly.
+    return at, (grams[at] ^ (grams[at] >> np.uint64(31))) * MIX, around
 
 
 def _block_anchors(rows: pa.RecordBatch, text_col: str) -> tuple[np.ndarray, ...]:
@@ -164,15 +166,27 @@ def repeat_reach(texts: np.ndarray, left: np.ndarray, right: np.ndarray, many: n
     window around it start (-1 if there is none).
 
     ``texts`` holds the surroundings one after another; ``many`` marks those
-    that occur more than once as they are.
+    that occur more than once as they are. Anchors that start differently are
+    looked at apart, about ``TOGETHER`` at a time.
     """
-    count = len(left)
-    start = np.cumsum(left + right) - left - right
     padded = np.concatenate([np.zeros(LEFT, np.uint8), texts, np.zeros(WINDOW, np.uint8)])
-    anchor = start + left + LEFT
-    after = padded[anchor[:, None] + np.arange(WINDOW)]
+    anchor = np.cumsum(left + right) - right + LEFT
+    start = np.lib.stride_tricks.sliding_window_view(padded, 8)[anchor].view(">u8").ravel()
+    order = np.argsort(start)
+    new = np.flatnonzero(np.diff(start[order])) + 1
+    cuts = [0, *new[np.flatnonzero(np.diff(new // TOGETHER)) + 1].tolist(), len(order)]
+    nearest, farthest = np.full(len(left), -1), np.full(len(left), -1)
+    for i, j in zip(cuts[:-1], cuts[1:]):
+        some = order[i:j]
+        nearest[some], farthest[some] = _reach(padded, anchor[some], left[some], right[some], many[some])
+    return nearest, farthest
+
+
+def _reach(padded: np.ndarray, anchor: np.ndarray, left: np.ndarray, right: np.ndarray, many: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    count = len(left)
+    after = np.lib.stride_tricks.sliding_window_view(padded, WINDOW)[anchor]
     after[np.arange(WINDOW) >= right[:, None]] = 0
-    before = padded[anchor[:, None] - 1 - np.arange(LEFT)]
+    before = np.lib.stride_tricks.sliding_window_view(padded, LEFT)[anchor - LEFT][:, ::-1].copy()
     before[np.arange(LEFT) >= left[:, None]] = 0
     after_order, after_common = sort_suffixes(after)
     before_order, before_common = sort_suffixes(before)

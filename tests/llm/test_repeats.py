@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from stratus.llm import repeats
 from stratus.llm.repeats import WINDOW, kept_bytes, remove_repeats
 from stratus.llm.suffixes import blind_trie_order, sort_suffixes
 
@@ -48,7 +49,9 @@ def corpus():
     return texts + [texts[20], texts[20], prose(20000) + shared[0]]
 
 
-def test_every_repeated_byte_goes(spark):
+@pytest.mark.parametrize("together", [8192, 3])
+def test_every_repeated_byte_goes(spark, monkeypatch, together):
+    monkeypatch.setattr(repeats, "TOGETHER", together)
     texts = corpus()
     docs = spark.createDataFrame([(i, t, "x", 3) for i, t in enumerate(texts)], "doc_id long, text string, kept string, block int").repartition(5)
     got = {r.doc_id: r for r in kept_bytes(docs).collect()}
