@@ -159,16 +159,10 @@ def _score(buckets: int, all_tokens: int, vocabulary: int, power: float):
     return run
 
 
-PARTS = ["block", "document", "id", "held_out", "n_tokens", "n_known", "base_score", "score"]
-
-
 def _back_off(asked: pd.DataFrame) -> pd.DataFrame:
-    """Backoff weights of the histories of a bucket, summed by document."""
-    parts = []
-    for block, scores in zip(asked["block"], asked["scores"]):
-        if scores is not None:
-            done = pd.DataFrame({name: list(scores[name]) for name in PARTS[2:]})
-            parts.append(done.assign(block=block, document=np.arange(len(done))))
+    """Backoff weights of the histories of a bucket, summed by document, in
+    one row per asking block. Finished scores pass through."""
+    out = [(r.block, None, None, r.scores) for r in asked.itertuples(index=False) if r.scores is not None]
     asked = asked[asked["keys"].notna()]
     if len(asked):
         keys = [unsqueeze_sorted(raw) for raw in asked["keys"]]
@@ -181,9 +175,19 @@ def _back_off(asked: pd.DataFrame) -> pd.DataFrame:
             if len(which):
                 total = np.bincount(which, np.repeat(weight[start : start + len(own)], unsqueeze(events, np.int64)))
                 some = np.unique(which)
-                parts.append(pd.DataFrame({"block": block, "document": some, "score": total[some]}))
+                out.append((block, squeeze(some.astype(np.uint32)), squeeze(total[some]), None))
             start += len(own)
-    return pd.concat([p.reindex(columns=PARTS) for p in parts]) if parts else pd.DataFrame(columns=PARTS)
+    return pd.DataFrame(out, columns=["block", "documents", "weights", "scores"])
+
+
+def _add_up(parts: pd.DataFrame) -> pd.DataFrame:
+    """The scores of a block's documents with all their backoff weights."""
+    scores = next(s for s in parts["scores"] if s is not None)
+    total = np.array(scores["score"], np.float64)
+    for documents, weights in zip(parts["documents"], parts["weights"]):
+        if documents is not None:
+            total[unsqueeze(documents, np.uint32)] += unsqueeze(weights, np.float64)
+    return pd.DataFrame({name: list(values) for name, values in scores.items()} | {"score": total})
 
 
 def katz_scores(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -211,15 +215,11 @@ def katz_scores(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_co
     partial = T.StructType([T.StructField("bucket", T.IntegerType()), T.StructField("block", T.LongType())]
                            + [T.StructField(n, T.BinaryType()) for n in ("keys", "mass", "low", "events", "documents")]
                            + [T.StructField("scores", scores)])
-    rows = T.StructType([T.StructField("block", T.LongType()), T.StructField("document", T.LongType()), T.StructField("id", id_type), T.StructField("held_out", T.BooleanType())]
-                        + [T.StructField(n, T.LongType()) for n in ("n_tokens", "n_known")]
-                        + [T.StructField(n, T.DoubleType()) for n in ("base_score", "score")])
+    weighted = T.StructType([T.StructField("block", T.LongType()), T.StructField("documents", T.BinaryType()), T.StructField("weights", T.BinaryType()), T.StructField("scores", scores)])
+    rows = T.StructType([T.StructField(f.name, f.dataType.elementType) for f in scores])
     known = with_answers(encoded, counts.drop("summary")).mapInPandas(_score(buckets, all_tokens, vocabulary, power), partial)
-    parts = known.groupBy("bucket").applyInPandas(_back_off, rows)
-    return parts.groupBy("block", "document").agg(
-        F.max("id").alias(id_col), F.max("held_out").alias("held_out"), F.max("n_tokens").alias("n_tokens"), F.max("n_known").alias("n_known"),
-        F.lit(all_tokens).cast("long").alias("train_tokens"), F.max("base_score").alias("base_score"), F.sum("score").alias("score"),
-    ).drop("block", "document")
+    done = known.groupBy("bucket").applyInPandas(_back_off, weighted).groupBy("block").applyInPandas(_add_up, rows)
+    return done.select(F.col("id").alias(id_col), "held_out", "n_tokens", "n_known", F.lit(all_tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def language_model_scores(spark, data_dir: str) -> DataFrame:
