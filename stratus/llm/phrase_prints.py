@@ -27,7 +27,7 @@ from pyspark.sql.types import DoubleType, StringType
 FIRST_LEVEL = 3
 BUCKETS = 64
 EMPTY = 0xFFFF
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
