@@ -46,23 +46,20 @@ def _unescape_role(role: Column) -> Column:
 
 
 def _jump_tables(messages: DataFrame) -> list[DataFrame]:
-    """For k = 0, 1, ...: each message's ancestor 2^k steps up, with the score
-    and number of messages on the way. The last table has no ancestors left,
-    except for messages that lead into a circle."""
+    """For k = 0, 1, ...: each message's ancestor 2^k steps up (null beyond the
+    root) and the summed score on the way. The last table has no ancestors
+    left, except for messages that lead into a circle."""
     parents = messages.select("tree", F.col("id").alias("parent"))
     known = messages.join(parents, ["tree", "parent"], "left_semi").select("tree", "id", F.col("parent").alias("up"), "score")
     roots = messages.join(parents, ["tree", "parent"], "left_anti").select("tree", "id", F.lit(None).cast(messages.schema["id"].dataType).alias("up"), "score")
-    tables = [stage(known.unionByName(roots).withColumn("steps", F.lit(1).cast("long")), "reply-jumps")]
+    tables = [stage(known.unionByName(roots), "reply-jumps")]
     longest = messages.count()
     while 2 ** (len(tables) - 1) <= longest and tables[-1].where("up is not null").take(1):
         near = tables[-1]
-        far = near.select("tree", F.col("id").alias("up"), F.col("up").alias("next"), F.col("score").alias("more"), F.col("steps").alias("further"))
-        joined = near.join(far, ["tree", "up"], "left").select(
-            "tree", "id", F.col("next").alias("up"),
-            (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
-            (F.col("steps") + F.coalesce("further", F.lit(0))).alias("steps"),
-        )
-        tables.append(stage(joined, "reply-jumps"))
+        far = near.select("tree", F.col("id").alias("up"), F.col("up").alias("next"), F.col("score").alias("more"))
+        # Only messages that have not reached their root move on.
+        joined = near.where("up is not null").join(far, ["tree", "up"]).select("tree", "id", F.col("next").alias("up"), (F.col("score") + F.col("more")).alias("score"))
+        tables.append(stage(joined.unionByName(near.where("up is null")), "reply-jumps"))
     return tables
 
 
