@@ -1,12 +1,12 @@
 """Strict reading of provider payloads.
 
-Spark's JSON reader stops after the first complete value, so trailing junk
-or a second object would pass unnoticed. Every payload is therefore parsed
-inside a wrapper object whose last field is the payload's own hash: the
-sentinel only comes back intact when the whole body was consumed as exactly
-one JSON value (trailing text would have to contain the hash of the whole
-body to pass). The same single parse yields the typed fields; keys match
-case-sensitively and a repeated key keeps its last value.
+Spark's JSON reader stops after the first complete value and keeps an earlier
+value when a repeated key ends with one of another type. Every payload is
+therefore parsed inside a wrapper object whose last field is the payload's own
+hash, which only comes back when the whole body was consumed, and once more as
+an element of an array, which fails on further members and on repeated keys.
+Payloads that fail there, or whose text fields look like another type, are read
+exactly by ``exactjson``; they are few, and the others stay in the JVM.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stratus.functions.exactjson import read_exactly
 from stratus.functions.timefns import event_time
 from stratus.schemas import DOUBLE_FIELDS, PAYLOAD_FIELDS
 
@@ -28,6 +29,7 @@ _CURRENT_FIELDS = ", ".join(
     for n in PAYLOAD_FIELDS
 )
 PAYLOAD_DDL = f"struct<current: struct<{_CURRENT_FIELDS}>>"
+_EXACT_DDL = "ok boolean, " + _CURRENT_FIELDS.replace("struct<text: string>", "string")
 _WRAPPED_DDL = f"struct<v: {PAYLOAD_DDL}, z: string>"
 
 # JSON white space before the opening brace of an object body.
@@ -46,27 +48,25 @@ def parse_payload(payload) -> Column:
     return F.from_json(wrapped, _WRAPPED_DDL, STRICT_JSON)
 
 
+def _consumed(p: Column, parsed: Column) -> Column:
+    return (parsed["z"] == _sentinel(p)) & p.rlike(_OBJECT_START)
+
+
 def is_single_object(payload, parsed: Column) -> Column:
     """True when the body is exactly one JSON object (white space around it
     allowed); never null."""
     p = F.col(payload) if isinstance(payload, str) else payload
-    return F.coalesce((parsed["z"] == _sentinel(p)) & p.rlike(_OBJECT_START), F.lit(False))
-
+    alone = F.json_array_length(F.concat(F.lit("["), p, F.lit("]"))) == 1
+    return F.coalesce(_consumed(p, parsed) & alone, F.lit(False))
 
-def _typed_text_is_other(payload: Column, text: Column) -> Column:
-    """True when ``current.condition.text`` is a JSON boolean, object or array
-    rather than a string or number. Spark renders those as text, so the rare
-    rows whose text looks like one are parsed once more with that type."""
-    def probe(ddl: str) -> Column:
-        return F.from_json(payload, f"struct<current: struct<condition: struct<text: {ddl}>>>", STRICT_JSON)[
-            "current"]["condition"]["text"].isNotNull()
 
-    return (
-        F.when(text.isin("true", "false"), probe("boolean"))
-        .when(text.startswith("{"), probe("map<string,string>"))
-        .when(text.startswith("["), probe("array<string>"))
-        .otherwise(F.lit(False))
-    )
+def _needs_exact_reading(p: Column, current: Column) -> Column:
+    """Repeated keys and text around the object make the array unreadable;
+    the two text fields may hold values of another type."""
+    unreadable = F.try_parse_json(F.concat(F.lit("["), p, F.lit("]"))).isNull()
+    odd_time = ~current["last_updated"].rlike(r"\A[0-9]{4}-")
+    odd_text = current["condition"]["text"].rlike(r"\A([-0-9{\[]|true\z|false\z)")
+    return p.isNotNull() & (unreadable | F.coalesce(odd_time, F.lit(False)) | F.coalesce(odd_text, F.lit(False)))
 
 
 def _require_partial_results(df: DataFrame) -> None:
@@ -85,16 +85,15 @@ def with_payload_fields(df: DataFrame, payload: str = "payload") -> DataFrame:
     p = F.col(payload)
     staged = df.withColumn("_parsed", parse_payload(p))
     current = F.col("_parsed.v.current")
-    staged = staged.withColumn("_ok_body", is_single_object(p, F.col("_parsed")) & current.isNotNull())
+    staged = staged.withColumn("_odd", _needs_exact_reading(p, current))
+    staged = staged.withColumn("_exact", F.pandas_udf(read_exactly, _EXACT_DDL)(F.when(F.col("_odd"), p)))
+    plain = F.coalesce(_consumed(p, F.col("_parsed")) & current.isNotNull(), F.lit(False))
+    staged = staged.withColumn("_ok_body", F.when(F.col("_odd"), F.col("_exact.ok")).otherwise(plain))
     cols = {}
     for name in PAYLOAD_FIELDS:
-        if name == "condition":
-            text = current["condition"]["text"]
-            value = F.when(~_typed_text_is_other(p, text), text)
-        else:
-            value = current[name]
-        cols[name] = F.when(F.col("_ok_body"), value)
-    return staged.withColumns(cols).drop("_parsed")
+        value = current["condition"]["text"] if name == "condition" else current[name]
+        cols[name] = F.when(F.col("_ok_body"), F.when(F.col("_odd"), F.col("_exact")[name]).otherwise(value))
+    return staged.withColumns(cols).drop("_parsed", "_odd", "_exact")
 
 
 def required_field_errors() -> Column:
@@ -111,8 +110,6 @@ def required_field_errors() -> Column:
     return F.when(~F.col("_ok_body"), F.array(F.lit("payload"))).otherwise(F.array_compact(F.array(*checks)))
 
 
-
-
 __all__ = [
     "DOUBLE_FIELDS", "PAYLOAD_DDL", "STRICT_JSON", "is_single_object",
     "parse_payload", "required_field_errors", "with_payload_fields",

@@ -59,10 +59,22 @@ def done_ids(raw: DataFrame, clean: DataFrame, rejects: DataFrame | None = None)
     return done
 
 
-def pending_ids(raw: DataFrame, clean: DataFrame, rejects: DataFrame | None = None) -> DataFrame:
-    """Ids of the processing work queue, computed from id columns only."""
-    unmarked = raw.where(F.col("processed_at").isNull()).select("id").distinct()
-    return unmarked.join(done_ids(raw, clean, rejects), "id", "left_anti")
+def unmarked_ids(raw: DataFrame) -> DataFrame:
+    """Ids of raw rows without a marker: the candidates for the work queue."""
+    return raw.where(F.col("processed_at").isNull()).select("id").distinct()
+
+
+def pending_ids(raw: DataFrame, clean: DataFrame, rejects: DataFrame | None = None,
+                unmarked: DataFrame | None = None) -> DataFrame:
+    """Ids of the processing work queue, computed from id columns only.
+
+    Finished ids are first cut down to the unmarked ones, so that a small
+    backlog never makes the whole history of ids move. Pass ``unmarked``
+    (written out, and marked for broadcast when small) to read it once.
+    """
+    unmarked = unmarked if unmarked is not None else unmarked_ids(raw)
+    finished = done_ids(raw, clean, rejects).join(unmarked, "id", "left_semi")
+    return unmarked.join(finished, "id", "left_anti")
 
 
 def pending_rows(raw: DataFrame, clean: DataFrame, rejects: DataFrame | None = None, columns=RAW_COLUMNS,

@@ -139,7 +139,7 @@ def lineage_audit(clean: DataFrame, raw: DataFrame) -> DataFrame:
 def snapshot_windows(snapshots: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """Each stored snapshot's window end minus the lookback, and whether the
     stored window start equals it."""
-    cutoff = F.timestamp_add("DAY", F.lit(-lookback_days), F.col("window_end"))
+    cutoff = F.timestamp_add("HOUR", F.lit(-24 * lookback_days), F.col("window_end"))  # whole days on the UTC clock
     return snapshots.select("id", "location", "window_start", "window_end", cutoff.alias("cutoff"),
                             (F.col("window_start") == cutoff).alias("consistent"))
 

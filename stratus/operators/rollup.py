@@ -228,7 +228,7 @@ def snapshots_at_ends(means: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> D
     end = utc_wall_to_instant("window_end")
     out = means.select(
         "location",
-        F.timestamp_add("DAY", F.lit(-lookback_days), end).alias("window_start"),
+        F.timestamp_add("HOUR", F.lit(-24 * lookback_days), end).alias("window_start"),
         end.alias("window_end"),
         "avg_temp_f",
     )

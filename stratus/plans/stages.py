@@ -15,12 +15,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.functions.timefns import as_utc, instant_literal, ntz_literal
+from stratus.functions.timefns import as_utc
 from stratus.operators import ingest, processing, rollup
-from stratus.operators.incremental import BROADCAST_ROWS, pending_ids, pending_rows, small_or_shuffled
+from stratus.operators.incremental import BROADCAST_ROWS, pending_ids, pending_rows, small_or_shuffled, unmarked_ids
 from stratus.sources.tables import Warehouse, new_run_tag
 
 
+class BadPayload(ValueError):
+    """A pending row that cannot become a clean row, when none may be skipped."""
+
+
 @dataclass
 class StageResult:
     """What a stage appended: the write tag per table and the main rows."""
@@ -65,7 +69,7 @@ def raw_append(spark: SparkSession, wh: Warehouse, responses: DataFrame, as_of=N
 
 def process_stage(spark: SparkSession, wh: Warehouse, as_of, tag: str | None = None,
                   raw: DataFrame | None = None, broadcast_rows: int = BROADCAST_ROWS,
-                  fetched_since: dt.datetime | None = None) -> StageResult:
+                  on_error: str = "reject") -> StageResult:
     """Clean every pending raw row, quarantine bad payloads with reasons.
 
     Pending means no marker and no clean row or reject refers to it, so a
@@ -73,8 +77,8 @@ def process_stage(spark: SparkSession, wh: Warehouse, as_of, tag: str | None = N
     one after a stopped run, adds nothing twice. ``raw`` narrows the work to
     given raw rows, such as one streaming micro-batch.
 
-    ``fetched_since`` (the earliest fetch time among ``raw``) bounds the
-    lookup of earlier clean rows and rejects.
+    With ``on_error="fail"`` a bad payload stops the run with ``BadPayload``
+    before anything is written, and the row stays pending.
 
     The queue's ids are written out first and counted; when there are at
     most ``broadcast_rows`` of them they are broadcast, so the raw table is
@@ -86,15 +90,14 @@ def process_stage(spark: SparkSession, wh: Warehouse, as_of, tag: str | None = N
     raw = raw if raw is not None else wh.read(spark, "raw_weather")
     clean = wh.read_excluding(spark, "clean_weather", tag)
     rejects = wh.read_excluding(spark, "rejects", tag)
-    if fetched_since is not None:
-        # A clean row carries its raw row's fetch time and a reject is written
-        # after the fetch, so rows older than the work cannot refer to it;
-        # Parquet statistics then skip most of both tables.
-        clean = clean.where(F.col("fetched_at") >= ntz_literal(fetched_since))
-        rejects = rejects.where(F.col("rejected_at") >= instant_literal(fetched_since))
-    ids = wh.stage(spark, pending_ids(raw, clean, rejects), f"pending-{tag}")
+    unmarked = wh.stage(spark, unmarked_ids(raw), "unmarked")
+    ids = wh.stage(spark, pending_ids(raw, clean, rejects, small_or_shuffled(unmarked, broadcast_rows)), "pending")
     queue = pending_rows(raw, clean, rejects, ids=small_or_shuffled(ids, broadcast_rows))
-    validated = wh.stage(spark, processing.validate(queue), f"validated-{tag}")
+    validated = wh.stage(spark, processing.validate(queue), "validated")
+    if on_error == "fail":
+        bad = validated.where(F.size("errors") > 0).select("id", "errors").first()
+        if bad is not None:
+            raise BadPayload(f"raw row {bad['id']} cannot be cleaned: {', '.join(bad['errors'])}")
     wh.append(processing.clean_rows(validated, as_of), "clean_weather", tag)
     wh.append(processing.reject_rows(validated, as_of), "rejects", tag)
     return StageResult({"clean_weather": tag, "rejects": tag}, wh.read_run(spark, "clean_weather", tag))

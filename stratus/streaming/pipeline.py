@@ -53,16 +53,12 @@ def start_ingest(responses: DataFrame, wh: Warehouse, checkpoint: str, trigger=N
 def start_process(raw: DataFrame, wh: Warehouse, checkpoint: str, trigger=None,
                   name: str = "process") -> StreamingQuery:
     """Clean each new raw row as it arrives and quarantine bad ones; rows
-    are stamped with their micro-batch's clock reading. Each batch looks up
-    earlier clean rows and rejects only from its own first fetch time on."""
+    are stamped with their micro-batch's clock reading."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        first = batch.agg(F.min("fetched_at")).first()[0]
-        if first is None:
-            return
         stages.process_stage(spark, wh, dt.datetime.now(dt.timezone.utc), tag=_batch_tag(name, batch_id),
-                             raw=batch, fetched_since=first)
+                             raw=wh.stage(spark, batch, f"{name}-batch"))
 
     return (raw.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or PROCESSING_INTERVAL)).start())
@@ -112,17 +108,6 @@ def read_hourly_mean(spark: SparkSession, out: str, since: dt.datetime | None =
         F.max_by("hourly_avg", BATCH_COLUMN).alias("hourly_avg"))
 
 
-def _window_means(hourly: DataFrame, ends: DataFrame, lookback_days: int) -> DataFrame:
-    """Means of hourly means for the given ``(window_end)`` rows."""
-    day = day_floor("hour")
-    fanned = hourly.select("location", "hourly_avg", F.explode(F.array(
-        *[F.timestamp_add("DAY", F.lit(k), day) for k in range(1, lookback_days + 1)])).alias("window_end"))
-    fanned = fanned.join(ends, "window_end", "left_semi")
-    out = fanned.groupBy("location", "window_end").agg(F.avg("hourly_avg").alias("avg_temp_f"))
-    return out.select("location", F.timestamp_add("DAY", F.lit(-lookback_days), F.col("window_end"))
-                      .alias("window_start"), "window_end", "avg_temp_f")
-
-
 _ROLLING_OUT = ("location string, window_start timestamp_ntz, window_end timestamp_ntz, avg_temp_f double, "
                 "batch long")
 
@@ -183,7 +168,7 @@ def start_rolling_mean(clean: DataFrame, out: str, checkpoint: str, trigger=None
         spark = batch.sparkSession
         _write_changes(batch, hours_dir, batch_id)
         # Read the recorded changes back rather than re-running the stateful batch.
-        changed = spark.read.parquet(f"{hours_dir}/{BATCH_COLUMN}={batch_id}")
+        changed = spark.read.schema(_HOURLY_CHANGES).parquet(f"{hours_dir}/{BATCH_COLUMN}={batch_id}")
         span = changed.agg(F.min("hour").alias("first"), F.max("hour").alias("last")).first()
         previous = _progress(spark, out, batch_id - 1)
         latest = max([t for t in (previous, span["last"]) if t is not None], default=None)

@@ -51,6 +51,14 @@ CASES = {
     "time_with_seconds": variant(last_updated="2026-04-18 9:15:30"),
     "repeated_key": json.dumps(GOOD).replace('"temp_f": 68.0', '"temp_f": "x", "temp_f": 70.5'),
     "repeated_current": json.dumps(GOOD)[:-1] + ', "current": {"temp_f": 1}}',
+    "member_after_object": json.dumps(GOOD) + ', "x": 1',
+    "array_closed_early": json.dumps(GOOD) + "],[" + json.dumps(GOOD),
+    "last_value_mistyped": json.dumps(GOOD).replace('"temp_f": 68.0', '"temp_f": 68.0, "temp_f": "x"'),
+    "last_current_is_number": json.dumps(GOOD)[:-1] + ', "current": 5}',
+    "last_condition_is_text": json.dumps(GOOD).replace('"condition": {"text": "Mist"}', '"condition": {"text": "Mist"}, "condition": "Sunny"'),
+    "time_is_true": variant(last_updated=True),
+    "time_is_object": variant(last_updated={"a": 1}),
+    "number_as_written": variant(condition={"text": 1.5}).replace("1.5}", "1.50}"),
     "not_json": "{bad",
     "empty": "",
     "null_body": "null",
