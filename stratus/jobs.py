@@ -264,6 +264,21 @@ def pending_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.pending_backlog(_t(spark, data_dir, "raw_weather"), _t(spark, data_dir, "clean_weather"))
 
 
+def pending_rows_by_age(spark: SparkSession, data_dir: str, as_of=AS_OF, max_age=dt.timedelta(minutes=70)) -> DataFrame:
+    """Backlog rows older than the time between two processing runs, per location."""
+    return monitoring.pending_rows_by_age(_t(spark, data_dir, "raw_weather"), _t(spark, data_dir, "clean_weather"), as_of, max_age)
+
+
+def poll_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outages: unbroken stretches of hours without a stored poll per listed location."""
+    return monitoring.poll_gaps(_t(spark, data_dir, "locations"), _t(spark, data_dir, "raw_weather"))
+
+
+def daily_weather_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily temperatures, strongest gust and prevailing condition per location."""
+    return monitoring.daily_weather_summary(_t(spark, data_dir, "clean_weather"))
+
+
 def processing_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seconds from fetch to clean per location."""
     return monitoring.processing_delay_stats(_t(spark, data_dir, "clean_weather"))

@@ -4,10 +4,13 @@ shuffle."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratus.functions.timefns import hour_floor, ntz_micros, seconds_between
+from stratus.functions.timefns import hour_floor, ntz_literal, ntz_micros, seconds_between
+from stratus.operators.ingest import location_source
 from stratus.operators.incremental import pending_rows
 from stratus.operators.rollup import with_observed_at
 
@@ -22,6 +25,39 @@ def pending_backlog(raw: DataFrame, clean: DataFrame) -> DataFrame:
     )
 
 
+def pending_rows_by_age(raw: DataFrame, clean: DataFrame, as_of: dt.datetime, max_age: dt.timedelta) -> DataFrame:
+    """Per location, the pending rows fetched more than ``max_age`` before
+    ``as_of``: their number, the oldest fetch time and its age in minutes."""
+    queue = pending_rows(raw, clean, columns=("id", "location", "fetched_at", "processed_at"))
+    late = queue.where(F.col("fetched_at") < ntz_literal(as_of - max_age))
+    found = late.groupBy("location").agg(F.count(F.lit(1)).alias("overdue"), F.min("fetched_at").alias("oldest_fetched_at"))
+    age = seconds_between(ntz_micros(ntz_literal(as_of)), ntz_micros("oldest_fetched_at")) / 60
+    return found.withColumn("oldest_age_min", age)
+
+
+def poll_gaps(locations: DataFrame, raw: DataFrame) -> DataFrame:
+    """Longest runs of clock hours without a stored poll, per listed location,
+    between the first and the last hour of the whole raw table.
+
+    Polls are reduced to distinct hours first, so what is sorted per location
+    grows with the time span only.
+    """
+    hours = raw.select("location", hour_floor("fetched_at").alias("hour")).distinct()
+    period = hours.agg(F.min("hour").alias("first"), F.max("hour").alias("last")).first()
+    hour = dt.timedelta(hours=1)
+    first, last = period["first"] or dt.datetime(1970, 1, 2), period["last"] or dt.datetime(1970, 1, 1)
+    borders = F.explode(F.array(ntz_literal(first - hour), ntz_literal(last + hour)))
+    keys = location_source(locations)
+    marks = hours.join(keys, "location", "left_semi").unionByName(keys.select("location", borders.alias("hour")))
+    following = F.lead("hour").over(Window.partitionBy("location").orderBy("hour"))
+    missed = ((ntz_micros("next") - ntz_micros("hour")) / 3_600_000_000).cast("long") - 1
+    found = marks.withColumn("next", following).withColumn("missed_hours", missed).where("missed_hours > 0")
+    return found.select(
+        "location", (F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("first_missed"),
+        (F.col("next") - F.expr("INTERVAL 1 HOUR")).alias("last_missed"), "missed_hours",
+    )
+
+
 def processing_delay_stats(clean: DataFrame) -> DataFrame:
     """Seconds from fetch (read as UTC) to clean, per location."""
     delay = seconds_between(F.unix_micros("processed_at"), ntz_micros("fetched_at"))
@@ -61,12 +97,38 @@ def ingest_cycle_timing(raw: DataFrame) -> DataFrame:
         "rate", F.when(F.col("span_s") != 0, (F.col("rows") - 1) / F.col("span_s")))
 
 
+def folded_condition() -> Column:
+    """Condition text in lower case, with runs of white space collapsed."""
+    return F.trim(F.regexp_replace(F.lower(F.col("condition")), r"\p{IsWhite_Space}+", " "))
+
+
+def daily_weather_summary(clean: DataFrame) -> DataFrame:
+    """Per location and day of event time: readings, temperature range, mean
+    of hourly means, strongest gust and the most frequent condition.
+
+    Readings are reduced to hours and condition texts in one shuffle, so a
+    location with most of the rows is combined before it is moved.
+    """
+    obs = with_observed_at(clean).where(F.col("observed_at").isNotNull())
+    parts = obs.groupBy("location", hour_floor("observed_at").alias("hour"), folded_condition().alias("condition")).agg(
+        F.count(F.lit(1)).alias("n"), F.count("temp_f").alias("temps"), F.sum("temp_f").alias("total"), F.min("temp_f").alias("low"),
+        F.max("temp_f").alias("high"), F.max("gust_mph").alias("gust"))
+    day = F.to_date("hour").alias("day")
+    hourly = parts.groupBy("location", "hour").agg(
+        F.sum("n").alias("n"), (F.sum("total") / F.sum("temps")).alias("mean"), F.min("low").alias("low"), F.max("high").alias("high"), F.max("gust").alias("gust"))
+    daily = hourly.groupBy("location", day).agg(
+        F.sum("n").alias("readings"), F.min("low").alias("low_temp_f"), F.max("high").alias("high_temp_f"),
+        F.avg("mean").alias("avg_temp_f"), F.max("gust").alias("max_gust_mph"))
+    texts = parts.groupBy("location", day, "condition").agg(F.sum("n").alias("n"))
+    usual = texts.groupBy("location", "day").agg(F.min(F.struct(-F.col("n"), "condition"))["condition"].alias("condition"))
+    return daily.join(usual, ["location", "day"])
+
+
 def condition_vocabulary(clean: DataFrame) -> DataFrame:
     """Condition texts folded to lower case with runs of white space
     (Unicode spaces included) collapsed and trimmed: per folded text, the
     readings, the distinct spellings and the locations using it."""
-    folded = F.trim(F.regexp_replace(F.lower(F.col("condition")), r"[\s\p{Z}]+", " "))
-    rows = clean.select("location", "condition", folded.alias("folded"))
+    rows = clean.select("location", "condition", folded_condition().alias("folded"))
     return rows.groupBy("folded").agg(
         F.count(F.lit(1)).alias("readings"),
         F.count_distinct("condition").alias("spellings"),

@@ -145,10 +145,14 @@ def snapshot_windows(snapshots: DataFrame, lookback_days: int = LOOKBACK_DAYS) -
 
 
 def snapshot_coverage(locations: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Per UTC day of stored window ends, how many listed keys have a
-    snapshot and how many have none: a gap shows a missed or partial run."""
+    """Per UTC day from the first to the last stored window end, how many
+    listed keys have a snapshot and how many have none. Days on which no run
+    stored anything are listed too."""
     keys = location_source(locations)
     listed = keys.count()
     per_day = snapshots.select("location", F.to_date(instant_to_utc_wall("window_end")).alias("day")).distinct()
-    covered = per_day.join(keys, "location", "left_semi").groupBy("day").agg(F.count(F.lit(1)).alias("covered"))
-    return covered.select("day", "covered", (F.lit(listed) - F.col("covered")).alias("missing"))
+    span = per_day.agg(F.min("day").alias("first"), F.max("day").alias("last")).where("first is not null")
+    days = span.select(F.explode(F.sequence("first", "last")).alias("day"))
+    found = per_day.join(keys, "location", "left_semi").groupBy("day").agg(F.count(F.lit(1)).alias("covered"))
+    covered = F.coalesce("covered", F.lit(0))
+    return days.join(found, "day", "left").select("day", covered.alias("covered"), (F.lit(listed) - covered).alias("missing"))

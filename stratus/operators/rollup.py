@@ -41,13 +41,21 @@ def with_observed_at(clean: DataFrame) -> DataFrame:
     return clean.withColumn("observed_at", event_time("last_updated"))
 
 
-def observations(clean: DataFrame, source_tz: str | None = None, since: dt.datetime | None = None) -> DataFrame:
+def observations(clean: DataFrame, source_tz: str | None = None, since: dt.datetime | None = None,
+                 until: dt.datetime | None = None) -> DataFrame:
     """``(location, observed_at, temp_f)`` for rows with an event time.
 
     With ``source_tz`` local wall times are converted to UTC first. With
     ``since`` only rows at or after that UTC time are kept; a date-prefix
-    test on the raw text is added so Parquet can skip row groups.
+    test on the raw text is added so Parquet can skip row groups. ``until``
+    keeps only rows before that UTC time, in the same way.
     """
+    if until is not None:
+        next_day = (until + dt.timedelta(days=2 if source_tz else 1)).date()
+        if "last_updated" in clean.columns:
+            clean = clean.where(F.col("last_updated") < F.lit(next_day.isoformat()))
+        if "observed_date" in clean.columns:
+            clean = clean.where(F.col("observed_date") < F.lit(next_day))
     if since is not None:
         # Sound pre-filters that reach the scan: parseable text starts with
         # its date, and stored rows are filed under their event date.
@@ -62,6 +70,8 @@ def observations(clean: DataFrame, source_tz: str | None = None, since: dt.datet
     obs = obs.where(F.col("observed_at").isNotNull())
     if since is not None:
         obs = obs.where(F.col("observed_at") >= ntz_literal(since))
+    if until is not None:
+        obs = obs.where(F.col("observed_at") < ntz_literal(until))
     return obs
 
 
@@ -110,9 +120,7 @@ def three_day_mean(
     """
     as_of = as_utc(as_of)
     cutoff = as_of - dt.timedelta(days=lookback_days)
-    obs = observations(clean, source_tz, since=cutoff)
-    if bounded:
-        obs = obs.where(F.col("observed_at") < ntz_literal(as_of))
+    obs = observations(clean, source_tz, since=cutoff, until=as_of if bounded else None)
     hourly = hourly_sums(obs).withColumn("hourly_avg", F.col("temp_sum") / F.col("readings"))
     return _mean_of_hourly(hourly, ["location"])
 
@@ -165,9 +173,14 @@ def _known_from(processed_at: str = "processed_at"):
     return F.when(wall == day, day).otherwise(F.timestamp_add("DAY", F.lit(1), day))
 
 
-def _hourly_by_known_day(clean: DataFrame) -> DataFrame:
+def _hourly_by_known_day(clean: DataFrame, since: dt.datetime | None = None) -> DataFrame:
     """``(location, hour, known_from, temp_sum, readings)``: readings grouped
-    by the first midnight at which they had been cleaned."""
+    by the first midnight at which they had been cleaned. ``since`` lets the
+    scan skip readings of earlier days."""
+    if since is not None and "last_updated" in clean.columns:
+        clean = clean.where(event_date_prefix_filter("last_updated", since))
+    if since is not None and "observed_date" in clean.columns:
+        clean = clean.where(F.col("observed_date") >= F.lit(since.date()))
     obs = with_observed_at(clean).select("location", "observed_at", "temp_f", "processed_at")
     obs = obs.where(F.col("observed_at").isNotNull() & F.col("processed_at").isNotNull())
     return obs.groupBy(
@@ -214,7 +227,7 @@ def backfill_means(
     at or after the midnight minus the lookback, no upper bound.
     Returns ``(location, window_end, avg_temp_f)`` with a zoneless end."""
     first_end, last_end = as_utc(first_end), as_utc(last_end)
-    pieces = _hourly_by_known_day(clean)
+    pieces = _hourly_by_known_day(clean, since=first_end - dt.timedelta(days=lookback_days))
     lo = F.greatest(F.col("known_from"), ntz_literal(first_end))
     hi = F.least(F.timestamp_add("DAY", F.lit(lookback_days), day_floor("hour")), ntz_literal(last_end))
     ends = F.when(lo <= hi, F.sequence(lo, hi, F.expr("INTERVAL 1 DAY")))

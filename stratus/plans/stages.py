@@ -69,7 +69,7 @@ def raw_append(spark: SparkSession, wh: Warehouse, responses: DataFrame, as_of=N
 
 def process_stage(spark: SparkSession, wh: Warehouse, as_of, tag: str | None = None,
                   raw: DataFrame | None = None, broadcast_rows: int = BROADCAST_ROWS,
-                  on_error: str = "reject") -> StageResult:
+                  on_error: str = "reject", work: str | None = None) -> StageResult:
     """Clean every pending raw row, quarantine bad payloads with reasons.
 
     Pending means no marker and no clean row or reject refers to it, so a
@@ -80,20 +80,24 @@ def process_stage(spark: SparkSession, wh: Warehouse, as_of, tag: str | None = N
     With ``on_error="fail"`` a bad payload stops the run with ``BadPayload``
     before anything is written, and the row stays pending.
 
+    Intermediate tables go under ``work`` (default: the tag) and are replaced
+    when that name is used again, as each micro-batch of a stream does.
+
     The queue's ids are written out first and counted; when there are at
     most ``broadcast_rows`` of them they are broadcast, so the raw table is
     filtered in place instead of being shuffled to find a small backlog.
     """
     as_of = as_utc(as_of)
     tag = tag or _tag(as_of, "process")
+    work = work or tag
     wh.create_tables(spark, ("clean_weather", "rejects"))
     raw = raw if raw is not None else wh.read(spark, "raw_weather")
     clean = wh.read_excluding(spark, "clean_weather", tag)
     rejects = wh.read_excluding(spark, "rejects", tag)
-    unmarked = wh.stage(spark, unmarked_ids(raw), "unmarked")
-    ids = wh.stage(spark, pending_ids(raw, clean, rejects, small_or_shuffled(unmarked, broadcast_rows)), "pending")
+    unmarked = wh.stage(spark, unmarked_ids(raw), f"{work}/unmarked")
+    ids = wh.stage(spark, pending_ids(raw, clean, rejects, small_or_shuffled(unmarked, broadcast_rows)), f"{work}/pending")
     queue = pending_rows(raw, clean, rejects, ids=small_or_shuffled(ids, broadcast_rows))
-    validated = wh.stage(spark, processing.validate(queue), "validated")
+    validated = wh.stage(spark, processing.validate(queue), f"{work}/validated")
     if on_error == "fail":
         bad = validated.where(F.size("errors") > 0).select("id", "errors").first()
         if bad is not None:

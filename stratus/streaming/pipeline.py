@@ -58,7 +58,7 @@ def start_process(raw: DataFrame, wh: Warehouse, checkpoint: str, trigger=None,
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         stages.process_stage(spark, wh, dt.datetime.now(dt.timezone.utc), tag=_batch_tag(name, batch_id),
-                             raw=wh.stage(spark, batch, f"{name}-batch"))
+                             raw=wh.stage(spark, batch, f"{name}/batch"), work=name)
 
     return (raw.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or PROCESSING_INTERVAL)).start())
