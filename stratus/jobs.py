@@ -20,6 +20,7 @@ from stratus.operators import incremental, ingest, monitoring, processing, quali
 from stratus.plans import stages
 from stratus.session import new_run_folder, shared_folder
 from stratus.sources import exchange
+from stratus.sources.fetch import replay_latest
 from stratus.sources.tables import Warehouse, read_declared
 from stratus.streaming import pipeline as streams
 
@@ -364,6 +365,19 @@ def ingest_stage(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
         "id", "location", "fetched_at", "processed_at", "payload")
 
 
+def fetch_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One answer per listed key, replayed from the captured responses."""
+    return replay_latest(ingest.location_source(_t(spark, data_dir, "locations")), _t(spark, data_dir, "fetch_responses"))
+
+
+def poll_stage(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Polls every listed key once, replaying captured responses; returns the new raw rows."""
+    wh = _warehouse(spark, data_dir, "poll")
+    responses = _t(spark, data_dir, "fetch_responses")
+    return stages.poll_stage(spark, wh, lambda keys: replay_latest(keys, responses), as_of).rows.select(
+        "id", "location", "fetched_at", "processed_at", "payload")
+
+
 def process_stage(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """Cleans every pending raw row and quarantines bad ones; returns the new clean rows."""
     wh = _warehouse(spark, data_dir, "process")

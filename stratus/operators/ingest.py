@@ -43,6 +43,13 @@ def failed_attempts(responses: DataFrame) -> DataFrame:
         "location", "fetched_at", "status", redact_key_params("error").alias("error"))
 
 
+def unusable_attempts(responses: DataFrame) -> DataFrame:
+    """Failed attempts, and successful ones without a body."""
+    empty = responses.where(passed() & F.col("payload").isNull())
+    return failed_attempts(responses).unionByName(empty.select(
+        "location", "fetched_at", "status", F.coalesce(redact_key_params("error"), F.lit("no body")).alias("error")))
+
+
 def fetch_failure_summary(responses: DataFrame) -> DataFrame:
     """Failed attempts per location and status (null status its own group)."""
     return responses.where(~passed()).groupBy("location", "status").agg(

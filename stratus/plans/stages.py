@@ -10,17 +10,22 @@ One ``as_of`` per run stamps every audit column the run writes.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.functions.timefns import as_utc
+from stratus.functions.timefns import as_utc, ntz_literal
 from stratus.operators import ingest, processing, rollup
 from stratus.operators.incremental import BROADCAST_ROWS, pending_ids, pending_rows, small_or_shuffled, unmarked_ids
 from stratus.sources.tables import Warehouse, new_run_tag
 
 
+# Turns a DataFrame of keys into poll responses.
+Poll = Callable[[DataFrame], DataFrame]
+
+
 class BadPayload(ValueError):
     """A pending row that cannot become a clean row, when none may be skipped."""
 
@@ -38,23 +43,41 @@ def _tag(as_of: dt.datetime, stage: str) -> str:
 
 
 def ingest_stage(spark: SparkSession, wh: Warehouse, as_of, responses: DataFrame | None = None,
-                 tag: str | None = None) -> StageResult:
+                 tag: str | None = None, need_body: bool = False) -> StageResult:
     """Captured poll responses for listed keys become new raw rows; failed
-    attempts are recorded per location with credentials removed."""
+    attempts are recorded per location with credentials removed. With
+    ``need_body`` an answer without a body is a failure too."""
     as_of = as_utc(as_of)
     tag = tag or _tag(as_of, "ingest")
     wh.create_tables(spark, ("raw_weather", "fetch_failures"))
     responses = responses if responses is not None else wh.read(spark, "fetch_responses")
     locations = wh.read(spark, "locations")
     stored = wh.read_excluding(spark, "raw_weather", tag)
-    candidates = ingest.raw_rows(responses, locations)
-    wh.append(ingest.new_raw_rows(candidates, stored, fetch_dates_of(responses)), "raw_weather", tag)
-    failures = ingest.failed_attempts(responses)
-    known = wh.read_excluding(spark, "fetch_failures", tag).select("location", "fetched_at")
+    usable = responses.where(F.col("payload").isNotNull()) if need_body else responses
+    candidates, dates = ingest.raw_rows(usable, locations), fetch_dates_of(responses)
+    wh.append(ingest.new_raw_rows(candidates, stored, dates), "raw_weather", tag)
+    failures = ingest.unusable_attempts(responses) if need_body else ingest.failed_attempts(responses)
+    known = wh.read_excluding(spark, "fetch_failures", tag)
+    known = known.where(F.col("fetch_date").isin(dates)).select("location", "fetched_at")
     wh.append(failures.join(known, ["location", "fetched_at"], "left_anti"), "fetch_failures", tag)
     return StageResult({"raw_weather": tag, "fetch_failures": tag}, wh.read_run(spark, "raw_weather", tag))
 
 
+def poll_stage(spark: SparkSession, wh: Warehouse, poll: Poll, as_of, tag: str | None = None) -> StageResult:
+    """Ask every listed key once and store the answers as raw rows.
+
+    ``poll`` turns the keys into responses, for example
+    ``lambda keys: fetch_payloads(keys, HttpTransport(url, api_key))``. The
+    responses are written out before they are used, so no key is asked twice,
+    and all carry the run's clock reading as their fetch time.
+    """
+    as_of = as_utc(as_of)
+    tag = tag or _tag(as_of, "poll")
+    keys = ingest.location_source(wh.read(spark, "locations"))
+    answers = wh.stage(spark, poll(keys).withColumn("fetched_at", ntz_literal(as_of)), f"{tag}/answers")
+    return ingest_stage(spark, wh, as_of, responses=answers, tag=tag, need_body=True)
+
+
 def raw_append(spark: SparkSession, wh: Warehouse, responses: DataFrame, as_of=None,
                tag: str | None = None) -> StageResult:
     """Store each passing response once as a raw row with a stable id."""
@@ -152,13 +175,15 @@ def snapshot_backfill(spark: SparkSession, wh: Warehouse, first_end, last_end, t
     return StageResult({"weather_3day_agg": tag}, wh.read_run(spark, "weather_3day_agg", tag))
 
 
-def full_run(spark: SparkSession, wh: Warehouse, as_of) -> dict[str, StageResult]:
+def full_run(spark: SparkSession, wh: Warehouse, as_of, poll: Poll | None = None) -> dict[str, StageResult]:
     """Create missing tables, then ingest, process and aggregate in order
-    with one ``as_of``, so rows ingested now are processed and counted now."""
+    with one ``as_of``, so rows ingested now are processed and counted now.
+    With ``poll`` the keys are asked (see ``poll_stage``); otherwise captured
+    responses are ingested."""
     as_of = as_utc(as_of)
     wh.create_tables(spark)
     return {
-        "ingest": ingest_stage(spark, wh, as_of),
+        "ingest": poll_stage(spark, wh, poll, as_of) if poll else ingest_stage(spark, wh, as_of),
         "process": process_stage(spark, wh, as_of),
         "aggregate": aggregate_stage(spark, wh, as_of),
     }

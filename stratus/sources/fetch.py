@@ -19,7 +19,8 @@ import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from stratus.schemas import FETCH_RESPONSES
 
@@ -97,3 +98,12 @@ def fetch_payloads(keys: DataFrame, transport: Transport, partitions: int | None
     _ship_with_tasks()
     spread = keys.select("location").repartition(partitions) if partitions else keys.select("location")
     return spread.mapInPandas(_poll(transport, pace_s), FETCH_RESPONSES)
+
+
+def replay_latest(keys: DataFrame, responses: DataFrame) -> DataFrame:
+    """The latest captured response of every key, for runs without a network:
+    of several at one time, the highest status, then the smallest body. Keys
+    that were never answered get a null status."""
+    order = Window.partitionBy("location").orderBy(F.desc("fetched_at"), F.desc_nulls_last("status"), F.asc_nulls_last("payload"), F.asc_nulls_last("error"))
+    latest = responses.withColumn("_place", F.row_number().over(order)).where("_place = 1")
+    return keys.select("location").join(latest, "location", "left").select(*FETCH_RESPONSES.fieldNames())

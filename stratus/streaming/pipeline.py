@@ -43,7 +43,7 @@ def start_ingest(responses: DataFrame, wh: Warehouse, checkpoint: str, trigger=N
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        stages.ingest_stage(spark, wh, dt.datetime.now(dt.timezone.utc), responses=batch,
+        stages.ingest_stage(spark, wh, dt.datetime.now(dt.timezone.utc), responses=wh.stage(spark, batch, f"{name}/batch"),
                             tag=_batch_tag(name, batch_id))
 
     return (responses.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)

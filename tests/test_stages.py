@@ -105,3 +105,22 @@ def test_create_tables_reports_seeded_and_created_tables(spark, sf001):
     assert got["fetch_failures"] == (4, 0) and got["rejects"] == (5, 0)
     for table, columns in (("raw_weather", 5), ("clean_weather", 23), ("weather_3day_agg", 6)):
         assert got[table] == (columns, read_declared(spark, f"{sf001}/{table}.parquet", table).count())
+
+
+def test_first_run_polls_and_needs_no_captured_responses(spark, scratch_dir):
+    """A new warehouse that only knows its keys fills itself from one poll."""
+    from stratus.sources.fetch import ReplayTransport, fetch_payloads
+    from tests.test_payloads import CASES
+
+    keys = spark.createDataFrame([("1000",), ("1000",), ("2000",), ("3000",)], "location string")
+    keys.write.parquet(f"{scratch_dir}/locations.parquet")
+    # Made-up answers: one good, one failing with a credential in its error, one without a body.
+    transport = ReplayTransport({"1000": (200, CASES["good"], None), "2000": (500, None, "GET /?key=secret&q=2000"), "3000": (200, None, None)})
+    as_of = dt.datetime(2026, 4, 19)
+    wh = Warehouse.over(f"{scratch_dir}/wh", scratch_dir, tables=("locations",))
+    run = stages.full_run(spark, wh, as_of, poll=lambda k: fetch_payloads(k, transport))
+    assert [(r.location, r.fetched_at) for r in run["ingest"].rows.collect()] == [("1000", as_of)]
+    assert [(r.location, r.avg_temp_f) for r in run["aggregate"].rows.collect()] == [("1000", 68.0)]
+    failures = {r.location: (r.status, r.error) for r in wh.read_appended(spark, "fetch_failures").collect()}
+    assert set(failures) == {"2000", "3000"} and "secret" not in failures["2000"][1]
+    assert stages.full_run(spark, wh, as_of, poll=lambda k: fetch_payloads(k, transport))["ingest"].rows.count() == 0
