@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from stratus.functions.timefns import event_time, hour_floor, local_to_utc
 from stratus.operators import incremental, ingest, monitoring, processing, quality, rollup
 from stratus.plans import stages
+from stratus.schemas import CLEAN_COLUMNS
 from stratus.session import new_run_folder, shared_folder
 from stratus.sources import exchange
 from stratus.sources.fetch import replay_latest
@@ -384,6 +385,12 @@ def process_stage(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     return stages.process_stage(spark, wh, as_of).rows.select(*_CLEAN_OUT)
 
 
+def clean_rebuild(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
+    """Rebuilds the whole clean table from the stored payloads; returns the new table."""
+    target = Warehouse(root=new_run_folder(spark, "clean-rebuild"))
+    return stages.clean_rebuild(spark, _warehouse(spark, data_dir, "rebuild"), target, as_of).rows.select(*CLEAN_COLUMNS)
+
+
 def clean_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the clean table partitioned by observation date and reads it back."""
     wh = Warehouse(root=new_run_folder(spark, "clean-append"))

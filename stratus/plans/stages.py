@@ -16,9 +16,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.functions.timefns import as_utc, ntz_literal
+from stratus.functions.timefns import as_utc, instant_literal, ntz_literal
 from stratus.operators import ingest, processing, rollup
-from stratus.operators.incremental import BROADCAST_ROWS, pending_ids, pending_rows, small_or_shuffled, unmarked_ids
+from stratus.operators.incremental import BROADCAST_ROWS, distinct_raw, pending_ids, pending_rows, small_or_shuffled, unmarked_ids
 from stratus.sources.tables import Warehouse, new_run_tag
 
 
@@ -130,6 +130,24 @@ def process_stage(spark: SparkSession, wh: Warehouse, as_of, tag: str | None = N
     return StageResult({"clean_weather": tag, "rejects": tag}, wh.read_run(spark, "clean_weather", tag))
 
 
+def clean_rebuild(spark: SparkSession, wh: Warehouse, target: Warehouse, as_of, tag: str = "rebuilt") -> StageResult:
+    """Build the clean table anew from all stored payloads, as after a change
+    of the parser, and write it with its rejects to ``target``.
+
+    A row keeps the earliest time at which it was cleaned before, so past runs
+    can still be recomputed. Clean rows whose raw row is gone are copied.
+    """
+    as_of = as_utc(as_of)
+    raw, clean = wh.read(spark, "raw_weather"), rollup.with_observed_at(wh.read(spark, "clean_weather"))
+    first = clean.groupBy(F.col("raw_id").alias("id")).agg(F.min("processed_at").alias("_first"))
+    validated = target.stage(spark, processing.validate(distinct_raw(raw)), f"{tag}/validated")
+    rebuilt = processing.clean_rows(validated.join(first, "id", "left"), F.coalesce("_first", instant_literal(as_of)))
+    orphans = clean.join(raw.select(F.col("id").alias("raw_id")), "raw_id", "left_anti")
+    target.append(rebuilt.unionByName(orphans), "clean_weather", tag)
+    target.append(processing.reject_rows(validated, as_of), "rejects", tag)
+    return StageResult({"clean_weather": tag, "rejects": tag}, target.read_run(spark, "clean_weather", tag))
+
+
 def new_snapshots(snapshots: DataFrame, stored: DataFrame, first_end=None, last_end=None) -> DataFrame:
     """Snapshots for (location, window_end) pairs not stored yet. Given the
     range of window ends, only those dates of the stored history are read."""

@@ -124,3 +124,29 @@ def test_first_run_polls_and_needs_no_captured_responses(spark, scratch_dir):
     failures = {r.location: (r.status, r.error) for r in wh.read_appended(spark, "fetch_failures").collect()}
     assert set(failures) == {"2000", "3000"} and "secret" not in failures["2000"][1]
     assert stages.full_run(spark, wh, as_of, poll=lambda k: fetch_payloads(k, transport))["ingest"].rows.count() == 0
+
+
+def test_rebuilt_clean_table(spark, sf001, scratch_dir):
+    """Every good payload gives one row, times and orphans stay, and a second
+    rebuild changes nothing."""
+    from stratus.operators.processing import required_fields
+
+    wh, target = Warehouse.over(f"{scratch_dir}/wh", sf001), Warehouse(root=f"{scratch_dir}/new")
+    rows = stages.clean_rebuild(spark, wh, target, dt.datetime(2025, 12, 1)).rows
+    raw, old = wh.read(spark, "raw_weather"), wh.read(spark, "clean_weather")
+    good = {r.id for r in required_fields(raw).where("size(errors) = 0").collect()}
+    ids = {r.id for r in raw.select("id").collect()}
+    stamps = {}
+    for r in old.select("raw_id", "processed_at").collect():
+        stamps[r.raw_id] = min(stamps.get(r.raw_id, r.processed_at), r.processed_at)
+    got = rows.collect()
+    assert sorted(r.raw_id for r in got if r.raw_id in ids) == sorted(good)
+    assert all(r.processed_at == stamps[r.raw_id] for r in got if r.raw_id in ids and r.raw_id in stamps)
+    orphans = [r.raw_id for r in old.select("raw_id").collect() if r.raw_id not in ids]
+    assert sorted(r.raw_id for r in got if r.raw_id not in ids) == sorted(orphans)
+
+    raw.write.parquet(f"{scratch_dir}/again/raw_weather.parquet")
+    rows.select(*old.columns).write.parquet(f"{scratch_dir}/again/clean_weather.parquet")
+    again = Warehouse.over(f"{scratch_dir}/wh2", f"{scratch_dir}/again", tables=("raw_weather", "clean_weather"))
+    second = stages.clean_rebuild(spark, again, Warehouse(root=f"{scratch_dir}/newer"), dt.datetime(2026, 1, 1)).rows
+    assert sorted(map(tuple, second.collect())) == sorted(map(tuple, got))
