@@ -17,9 +17,13 @@ surroundings agree:
 3. Blocks learn how far repeats reach around each anchor and cut the bytes.
 
 Equal surroundings are sent once per block, so a passage with a million copies
-costs as many entries as there are blocks. Rules for odd rows: a null text
-counts as empty; repeated rows are copies like any other; texts shorter than a
-window are untouched; other columns are carried along.
+costs as many entries as there are blocks. A string that stands in too many
+different surroundings to sort in one task, such as a notice on every page, is
+settled by the hashes of the windows around it, which spread over all tasks.
+
+Rules for odd rows: a null text counts as empty; repeated rows are copies like
+any other; texts shorter than a window are untouched; other columns are carried
+along.
 """
 
 from __future__ import annotations
@@ -41,6 +45,7 @@ WINDOW = 400
 ANCHOR = 100
 LEFT = WINDOW - ANCHOR  # bytes before an anchor that a window can cover
 TOGETHER = 8192  # anchors whose surroundings are sorted at a time
+CROWDED = 50_000  # different surroundings of one anchor that a task may sort
 BASE = 0x9E3779B97F4A7C15
 MIX = np.uint64(0xD6E8FEB86659FD93)
 
@@ -109,41 +114,78 @@ def _block_anchors(rows: pa.RecordBatch, text_col: str) -> tuple[np.ndarray, ...
 
 
 def _ask_repeated(buckets: int, text_col: str):
-    """For each bucket, the block's distinct anchor hashes and which of them
-    it holds more than once."""
+    """For each bucket, the block's distinct anchor hashes, which of them it
+    holds more than once, and in how many different surroundings."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for block, raw in zip(batch["block"], batch["rows"]):
-                *_, gram, _ = _block_anchors(read_rows(raw), text_col)
+                *_, gram, around = _block_anchors(read_rows(raw), text_col)
                 keys, count = np.unique(gram, return_counts=True)
+                _, first = np.unique(around, return_index=True)
+                kinds = np.bincount(np.searchsorted(keys, gram[first]), minlength=len(keys)).astype(np.uint32)
                 cut = bucket_borders(keys, buckets)
-                out = [(b, block, squeeze_sorted(keys[i:j]), squeeze(count[i:j] > 1)) for b, (i, j) in enumerate(zip(cut[:-1], cut[1:])) if j > i]
-                yield pd.DataFrame(out, columns=["bucket", "block", "keys", "many"])
+                out = [(b, block, squeeze_sorted(keys[i:j]), squeeze(count[i:j] > 1), squeeze(kinds[i:j])) for b, (i, j) in enumerate(zip(cut[:-1], cut[1:])) if j > i]
+                yield pd.DataFrame(out, columns=["bucket", "block", "keys", "many", "kinds"])
 
     return run
 
 
-def _tell_repeated(asked: pd.DataFrame) -> pd.DataFrame:
-    """The anchor hashes of each block that occur elsewhere or repeatedly."""
-    keys = [unsqueeze_sorted(raw) for raw in asked["keys"]]
-    many = [unsqueeze(raw, np.bool_) for raw in asked["many"]]
+def _shared_keys(keys: list[np.ndarray], many: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the blocks' keys, put one after another, occur elsewhere or
+    repeatedly, and the number of each distinct key."""
     _, inverse, blocks = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
-    repeated = np.concatenate(many) | (blocks[inverse] > 1)
-    cut = np.cumsum([0, *map(len, keys)])
-    out = [(block, squeeze_sorted(k[repeated[i:j]])) for block, k, i, j in zip(asked["block"], keys, cut[:-1], cut[1:])]
-    return pd.DataFrame(out, columns=["block", "keys"])
+    return many | (blocks[inverse] > 1), inverse
+
+
+def _tell_repeated(crowded: int):
+    """The anchor hashes of each block that occur elsewhere or repeatedly, and
+    which of them have over ``crowded`` different surroundings."""
+
+    def run(asked: pd.DataFrame) -> pd.DataFrame:
+        keys = [unsqueeze_sorted(raw) for raw in asked["keys"]]
+        many, kinds = (np.concatenate([unsqueeze(raw, kind) for raw in asked[name]]) for name, kind in (("many", np.bool_), ("kinds", np.uint32)))
+        repeated, inverse = _shared_keys(keys, many)
+        full = np.bincount(inverse, kinds)[inverse] > crowded
+        cut = np.cumsum([0, *map(len, keys)])
+        out = [(block, squeeze_sorted(k[repeated[i:j]]), squeeze(full[i:j][repeated[i:j]])) for block, k, i, j in zip(asked["block"], keys, cut[:-1], cut[1:])]
+        return pd.DataFrame(out, columns=["block", "keys", "crowded"])
+
+    return run
+
+
+def _windows_around(data: np.ndarray, borders: np.ndarray, doc: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct hashes of all windows that cover an anchor, and their counts."""
+    found = [np.zeros(0, np.uint64)]
+    for d in np.unique(doc):
+        a, b = borders[d], borders[d + 1]
+        change = np.zeros(b - a + 1, np.int64)
+        np.add.at(change, np.maximum(at[doc == d] - a - LEFT, 0), 1)
+        np.add.at(change, at[doc == d] - a + 1, -1)
+        starts = np.flatnonzero(np.cumsum(change)[: b - a - WINDOW + 1] > 0)
+        found.append(_Hashes(data[a:b])(starts, starts + WINDOW))
+    return np.unique(np.concatenate(found), return_counts=True)
 
 
 def _send_surroundings(buckets: int, text_col: str):
-    """For each bucket, the surroundings of the block's repeated anchors."""
+    """For each bucket, the surroundings of the block's repeated anchors; for
+    crowded ones, the hashes of the windows around them."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for block, raw, answers in zip(batch["block"], batch["rows"], batch["answers"]):
-                repeated = np.concatenate([np.zeros(0, np.uint64), *(unsqueeze_sorted(a["keys"]) for a in (answers if answers is not None else []))])
+                answers = answers if answers is not None else []
+                repeated = np.concatenate([np.zeros(0, np.uint64), *(unsqueeze_sorted(a["keys"]) for a in answers)])
+                crowded = repeated[np.concatenate([np.zeros(0, np.bool_), *(unsqueeze(a["crowded"], np.bool_) for a in answers)])]
                 data, borders, doc, at, gram, around = _block_anchors(read_rows(raw), text_col)
                 use = np.flatnonzero(np.isin(gram, repeated))
+                out = []
+                if len(crowded):
+                    full = np.isin(gram[use], crowded)
+                    keys, count = _windows_around(data, borders, doc[use[full]], at[use[full]])
+                    cut = bucket_borders(keys, buckets)
+                    out += [(b, block, None, None, None, squeeze(count[i:j] > 1), None, squeeze_sorted(keys[i:j])) for b, (i, j) in enumerate(zip(cut[:-1], cut[1:])) if j > i]
+                    use = use[~full]
                 _, first, count = np.unique(around[use], return_index=True, return_counts=True)
                 use = use[first]
                 order = np.argsort(gram[use], kind="stable")
@@ -151,30 +193,29 @@ def _send_surroundings(buckets: int, text_col: str):
                 left = np.minimum(at[use] - borders[doc[use]], LEFT)
                 right = np.minimum(borders[doc[use] + 1] - at[use], WINDOW)
                 cut = bucket_borders(gram[use], buckets)
-                out = []
                 for bucket, (i, j) in enumerate(zip(cut[:-1].tolist(), cut[1:].tolist())):
                     if j > i:
                         texts = b"".join(data[a - x : a + y].tobytes() for a, x, y in zip(at[use[i:j]].tolist(), left[i:j].tolist(), right[i:j].tolist()))
-                        out.append((bucket, block, squeeze(around[use[i:j]]), squeeze(left[i:j].astype(np.uint16)), squeeze(right[i:j].astype(np.uint16)), squeeze(count[i:j] > 1), squeeze(np.frombuffer(texts, np.uint8))))
-                yield pd.DataFrame(out, columns=["bucket", "block", "around", "left", "right", "many", "texts"])
+                        out.append((bucket, block, squeeze(around[use[i:j]]), squeeze(left[i:j].astype(np.uint16)), squeeze(right[i:j].astype(np.uint16)), squeeze(count[i:j] > 1), squeeze(np.frombuffer(texts, np.uint8)), None))
+                yield pd.DataFrame(out, columns=["bucket", "block", "around", "left", "right", "many", "texts", "windows"])
 
     return run
 
 
-def repeat_reach(texts: np.ndarray, left: np.ndarray, right: np.ndarray, many: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def repeat_reach(texts: np.ndarray, left: np.ndarray, right: np.ndarray, many: np.ndarray, together: int = TOGETHER) -> tuple[np.ndarray, np.ndarray]:
     """How many bytes before each anchor the last and the first repeated
     window around it start (-1 if there is none).
 
     ``texts`` holds the surroundings one after another; ``many`` marks those
     that occur more than once as they are. Anchors that start differently are
-    looked at apart, about ``TOGETHER`` at a time.
+    looked at apart, about ``together`` at a time.
     """
     padded = np.concatenate([np.zeros(LEFT, np.uint8), texts, np.zeros(WINDOW, np.uint8)])
     anchor = np.cumsum(left + right) - right + LEFT
     start = np.lib.stride_tricks.sliding_window_view(padded, 8)[anchor].view(">u8").ravel()
     order = np.argsort(start)
     new = np.flatnonzero(np.diff(start[order])) + 1
-    cuts = [0, *new[np.flatnonzero(np.diff(new // TOGETHER)) + 1].tolist(), len(order)]
+    cuts = [0, *new[np.flatnonzero(np.diff(new // together)) + 1].tolist(), len(order)]
     nearest, farthest = np.full(len(left), -1), np.full(len(left), -1)
     for i, j in zip(cuts[:-1], cuts[1:]):
         some = order[i:j]
@@ -216,12 +257,32 @@ def _reach(padded: np.ndarray, anchor: np.ndarray, left: np.ndarray, right: np.n
 
 
 def _tell_reach(asked: pd.DataFrame) -> pd.DataFrame:
-    columns = [[unsqueeze(raw, kind) for raw in asked[name]] for name, kind in (("left", np.uint16), ("right", np.uint16), ("many", np.bool_), ("texts", np.uint8))]
-    left, right, many, texts = (np.concatenate(c) for c in columns)
-    nearest, farthest = repeat_reach(texts, left.astype(np.int64), right.astype(np.int64), many)
-    cut = np.cumsum([0, *map(len, columns[0])])
-    out = [(block, around, squeeze(nearest[i:j].astype(np.int16)), squeeze(farthest[i:j].astype(np.int16))) for block, around, i, j in zip(asked["block"], asked["around"], cut[:-1], cut[1:])]
-    return pd.DataFrame(out, columns=["block", "around", "nearest", "farthest"])
+    by_window = asked["windows"].notna()
+    out = []
+    if by_window.any():
+        some = asked[by_window]
+        keys = [unsqueeze_sorted(raw) for raw in some["windows"]]
+        repeated, _ = _shared_keys(keys, np.concatenate([unsqueeze(raw, np.bool_) for raw in some["many"]]))
+        cut = np.cumsum([0, *map(len, keys)])
+        out += [(block, None, None, None, squeeze_sorted(k[repeated[i:j]])) for block, k, i, j in zip(some["block"], keys, cut[:-1], cut[1:])]
+    if not by_window.all():
+        some = asked[~by_window]
+        columns = [[unsqueeze(raw, kind) for raw in some[name]] for name, kind in (("left", np.uint16), ("right", np.uint16), ("many", np.bool_), ("texts", np.uint8))]
+        left, right, many, texts = (np.concatenate(c) for c in columns)
+        nearest, farthest = repeat_reach(texts, left.astype(np.int64), right.astype(np.int64), many)
+        cut = np.cumsum([0, *map(len, columns[0])])
+        out += [(block, around, squeeze(nearest[i:j].astype(np.int16)), squeeze(farthest[i:j].astype(np.int16)), None) for block, around, i, j in zip(some["block"], some["around"], cut[:-1], cut[1:])]
+    return pd.DataFrame(out, columns=["block", "around", "nearest", "farthest", "windows"])
+
+
+def _mark_windows(change: np.ndarray, data: np.ndarray, borders: np.ndarray, repeated: np.ndarray) -> None:
+    """Add the windows whose hashes are ``repeated`` to the running changes."""
+    for a, b in zip(borders[:-1].tolist(), borders[1:].tolist()):
+        if b - a >= WINDOW:
+            hashes = _Hashes(data[a:b])(slice(0, b - a - WINDOW + 1), slice(WINDOW, None))
+            starts = a + np.flatnonzero(np.isin(hashes, repeated))
+            change[starts] += 1
+            change[starts + WINDOW] -= 1
 
 
 def _cut_repeats(text_col: str, as_text: bool):
@@ -233,6 +294,8 @@ def _cut_repeats(text_col: str, as_text: bool):
                 rows = read_rows(raw.as_py())
                 data, borders, doc, at, _, around = _block_anchors(rows, text_col)
                 answers = answers.as_py() or []
+                windows = [unsqueeze_sorted(a["windows"]) for a in answers if a["windows"] is not None]
+                answers = [a for a in answers if a["windows"] is None]
                 known = np.concatenate([np.zeros(0, np.uint64), *(unsqueeze(a["around"], np.uint64) for a in answers)])
                 nearest, farthest = (np.concatenate([np.zeros(0, np.int16), *(unsqueeze(a[name], np.int16) for a in answers)]).astype(np.int64) for name in ("nearest", "farthest"))
                 order = np.argsort(known)
@@ -243,6 +306,8 @@ def _cut_repeats(text_col: str, as_text: bool):
                 change = np.zeros(len(data) + 1, np.int64)
                 np.add.at(change, at[hit] - farthest[found[hit]], 1)
                 np.add.at(change, at[hit] - nearest[found[hit]] + WINDOW, -1)
+                if windows:
+                    _mark_windows(change, data, borders, np.concatenate(windows))
                 gone = np.cumsum(change[:-1]) > 0
                 kept, removed, spans = [], [], []
                 for a, b in zip(borders[:-1].tolist(), borders[1:].tolist()):
@@ -262,30 +327,30 @@ def _cut_repeats(text_col: str, as_text: bool):
     return run
 
 
-def _answered(docs: DataFrame, text_col: str) -> DataFrame:
+def _answered(docs: DataFrame, text_col: str, crowded: int) -> DataFrame:
     buckets = n_buckets(docs)
     blocks = stage(document_blocks(docs, text_col), "blocks")
-    asked = blocks.mapInPandas(_ask_repeated(buckets, text_col), "bucket int, block long, keys binary, many binary")
-    repeated = asked.groupBy("bucket").applyInPandas(_tell_repeated, "block long, keys binary")
+    asked = blocks.mapInPandas(_ask_repeated(buckets, text_col), "bucket int, block long, keys binary, many binary, kinds binary")
+    repeated = asked.groupBy("bucket").applyInPandas(_tell_repeated(crowded), "block long, keys binary, crowded binary")
     surroundings = with_answers(blocks, repeated).mapInPandas(
-        _send_surroundings(buckets, text_col), "bucket int, block long, around binary, left binary, right binary, many binary, texts binary"
+        _send_surroundings(buckets, text_col), "bucket int, block long, around binary, left binary, right binary, many binary, texts binary, windows binary"
     )
-    reach = surroundings.groupBy("bucket").applyInPandas(_tell_reach, "block long, around binary, nearest binary, farthest binary")
+    reach = surroundings.groupBy("bucket").applyInPandas(_tell_reach, "block long, around binary, nearest binary, farthest binary, windows binary")
     return with_answers(blocks, reach)
 
 
-def remove_repeats(docs: DataFrame, text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, text_col: str = "text", crowded: int = CROWDED) -> DataFrame:
     """The documents with repeated bytes cut out of their text. A character of
     which a cut leaves only some bytes goes as well; no row is dropped."""
-    return _answered(docs, text_col).mapInArrow(_cut_repeats(text_col, True), docs.schema)
+    return _answered(docs, text_col, crowded).mapInArrow(_cut_repeats(text_col, True), docs.schema)
 
 
-def kept_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def kept_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", crowded: int = CROWDED) -> DataFrame:
     """One row per document: id, text, ``kept`` bytes, ``n_removed`` bytes and
     ``n_spans``, the number of removed runs."""
     plain = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = T.StructType(list(plain.schema)).add("__kept", "binary").add("__removed", "long").add("__spans", "long")
-    cut = _answered(plain, "text").mapInArrow(_cut_repeats("text", False), schema)
+    cut = _answered(plain, "text", crowded).mapInArrow(_cut_repeats("text", False), schema)
     return cut.select(F.col("id").alias(id_col), F.col("text").alias(text_col), F.col("__kept").alias("kept"), F.col("__removed").alias("n_removed"), F.col("__spans").alias("n_spans"))
 
 

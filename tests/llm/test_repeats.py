@@ -5,8 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from stratus.llm import repeats
-from stratus.llm.repeats import WINDOW, kept_bytes, remove_repeats
+from stratus.llm.repeats import CROWDED, LEFT, WINDOW, kept_bytes, remove_repeats, repeat_reach
 from stratus.llm.suffixes import blind_trie_order, sort_suffixes
 
 
@@ -49,23 +48,34 @@ def corpus():
     return texts + [texts[20], texts[20], prose(20000) + shared[0]]
 
 
-@pytest.mark.parametrize("together", [8192, 3])
-def test_every_repeated_byte_goes(spark, monkeypatch, together):
-    monkeypatch.setattr(repeats, "TOGETHER", together)
+@pytest.mark.parametrize("crowded", [CROWDED, 8, 0])
+def test_every_repeated_byte_goes(spark, crowded):
     texts = corpus()
     docs = spark.createDataFrame([(i, t, "x", 3) for i, t in enumerate(texts)], "doc_id long, text string, kept string, block int").repartition(5)
-    got = {r.doc_id: r for r in kept_bytes(docs).collect()}
+    got = {r.doc_id: r for r in kept_bytes(docs, crowded=crowded).collect()}
     assert len(got) == len(texts)
     for i, (raw, cut) in enumerate(plain_cuts(texts)):
         runs = sum(c and not before for c, before in zip(cut, [False, *cut]))
         assert (bytes(got[i].kept), got[i].n_removed, got[i].n_spans) == (bytes(b for b, c in zip(raw, cut) if not c), sum(cut), runs), i
-    done = remove_repeats(docs)
+    done = remove_repeats(docs, crowded=crowded)
     assert done.schema == docs.schema
     for r in done.collect():
         untouched = got[r.doc_id].n_removed == 0
         assert r.text == (texts[r.doc_id] if untouched else bytes(got[r.doc_id].kept).decode("utf-8", "ignore"))
 
 
+def test_sorting_in_small_groups_changes_nothing():
+    rng = np.random.default_rng(13)
+    base = rng.integers(97, 100, (6, LEFT + WINDOW)).astype(np.uint8)
+    texts = base[rng.integers(0, 6, 60)]
+    texts[np.arange(60), rng.integers(0, LEFT + WINDOW, 60)] = 35
+    left, right, many = np.full(60, LEFT), np.full(60, WINDOW), np.zeros(60, bool)
+    whole = repeat_reach(texts.ravel(), left, right, many)
+    small = repeat_reach(texts.ravel(), left, right, many, together=3)
+    assert (whole[0] >= 0).any()
+    assert all((a == b).all() for a, b in zip(whole, small))
+
+
 def test_no_rows_and_repeated_rows(spark):
     docs = spark.createDataFrame([(1, "abc " * 150), (1, "abc " * 150), (None, "x")], "doc_id long, text string")
     assert remove_repeats(docs.limit(0)).count() == 0
