@@ -30,6 +30,7 @@ BOUNDED_AS_OF = dt.datetime(2025, 11, 15)
 SOURCE_TZ = "America/New_York"
 BACKFILL_FIRST_END = dt.datetime(2025, 9, 4)
 BACKFILL_LAST_END = dt.datetime(2025, 12, 1)
+REPLAY_START = dt.datetime(2025, 9, 1)
 
 
 def _t(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -281,6 +282,12 @@ def daily_weather_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.daily_weather_summary(_t(spark, data_dir, "clean_weather"))
 
 
+def daily_operations_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The health of the whole flow, one line per day."""
+    tables = ("locations", "fetch_responses", "raw_weather", "clean_weather", "weather_3day_agg")
+    return monitoring.daily_operations_report(*(_t(spark, data_dir, t) for t in tables))
+
+
 def processing_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seconds from fetch to clean per location."""
     return monitoring.processing_delay_stats(_t(spark, data_dir, "clean_weather"))
@@ -425,6 +432,14 @@ def full_run(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     return stages.full_run(spark, wh, as_of)["aggregate"].rows.select(*_SNAPSHOT_OUT)
 
 
+def schedule_replay(spark: SparkSession, data_dir: str, start=REPLAY_START, end=AS_OF) -> DataFrame:
+    """Rebuilds all tables from the captured responses, as the schedule would
+    have filled them from ``start`` to ``end``; returns the snapshots."""
+    wh = Warehouse.over(new_run_folder(spark, "replay"), data_dir, tables=("locations", "fetch_responses"))
+    stages.replay_schedule(spark, wh, start, end)
+    return wh.read(spark, "weather_3day_agg").select(*_SNAPSHOT_OUT)
+
+
 def audit_timestamps(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """Runs full_run and reports the distinct values of each audit column it wrote."""
     wh = _warehouse(spark, data_dir, "audit")

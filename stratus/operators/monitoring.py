@@ -9,8 +9,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stratus.functions.timefns import hour_floor, ntz_literal, ntz_micros, seconds_between
-from stratus.operators.ingest import location_source
+from stratus.functions.timefns import hour_floor, instant_to_utc_wall, ntz_literal, ntz_micros, seconds_between
+from stratus.operators.ingest import location_source, passed
 from stratus.operators.incremental import pending_rows
 from stratus.operators.rollup import with_observed_at
 
@@ -58,6 +58,40 @@ def poll_gaps(locations: DataFrame, raw: DataFrame) -> DataFrame:
     )
 
 
+def daily_operations_report(locations: DataFrame, responses: DataFrame, raw: DataFrame, clean: DataFrame,
+                            snapshots: DataFrame) -> DataFrame:
+    """One row per calendar day between the first and the last trace of any
+    activity: polls, failed polls, rows stored, cleaned and still pending,
+    listed locations without a stored row, and snapshots by window end.
+
+    Every table is reduced to days before it is joined; the only large
+    shuffle looks up raw ids in the clean table.
+    """
+    counted = lambda condition: F.count(F.when(condition, 1))
+    polls = responses.groupBy(F.to_date("fetched_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("polls"), counted(~passed()).alias("failed_polls"))
+
+    fetched = F.to_date("fetched_at").alias("day")
+    ids = raw.where("id is not null").groupBy("id", fetched).agg(F.count("processed_at").alias("markers"))
+    known = clean.select(F.col("raw_id").alias("id"), F.lit(True).alias("is_clean")).distinct()
+    stored = ids.join(known, "id", "left").groupBy("day").agg(
+        F.count(F.lit(1)).alias("stored"), F.count("is_clean").alias("cleaned"),
+        counted(F.col("is_clean").isNull() & (F.col("markers") == 0)).alias("pending"))
+
+    keys = location_source(locations).where("location is not null")
+    heard = raw.select("location", fetched).distinct().join(keys, "location", "left_semi").groupBy("day").agg(
+        F.count(F.lit(1)).alias("heard"))
+    ends = snapshots.groupBy(F.to_date(instant_to_utc_wall("window_end")).alias("day")).agg(F.count(F.lit(1)).alias("snapshots"))
+
+    active = polls.select("day").unionByName(raw.select(fetched)).unionByName(ends.select("day"))
+    span = active.agg(F.min("day").alias("first"), F.max("day").alias("last")).where("first is not null")
+    report = span.select(F.explode(F.sequence("first", "last")).alias("day"))
+    for part in (polls, stored, heard, ends):
+        report = report.join(part, "day", "left")
+    return report.fillna(0).select("day", "polls", "failed_polls", "stored", "cleaned", "pending",
+                                   (F.lit(keys.count()) - F.col("heard")).alias("silent_locations"), "snapshots")
+
+
 def processing_delay_stats(clean: DataFrame) -> DataFrame:
     """Seconds from fetch (read as UTC) to clean, per location."""
     delay = seconds_between(F.unix_micros("processed_at"), ntz_micros("fetched_at"))

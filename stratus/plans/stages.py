@@ -13,10 +13,10 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.functions.timefns import as_utc, instant_literal, ntz_literal
+from stratus.functions.timefns import as_utc, instant_literal, ntz_literal, ntz_micros
 from stratus.operators import ingest, processing, rollup
 from stratus.operators.incremental import BROADCAST_ROWS, distinct_raw, pending_ids, pending_rows, small_or_shuffled, unmarked_ids
 from stratus.sources.tables import Warehouse, new_run_tag
@@ -207,6 +207,44 @@ def full_run(spark: SparkSession, wh: Warehouse, as_of, poll: Poll | None = None
     }
 
 
+def _next_run(fetched_at: str, start: dt.datetime, every: dt.timedelta) -> Column:
+    """The first processing run at or after a fetch time, as an instant. Runs
+    are due every ``every`` from ``start`` on, which itself is not a run."""
+    period = F.lit(every // dt.timedelta(microseconds=1))
+    first = ntz_micros(ntz_literal(start))
+    waited = ntz_micros(fetched_at) - first
+    return F.timestamp_micros(first + F.greatest(waited + F.pmod(-waited, period), period))
+
+
+def replay_schedule(spark: SparkSession, wh: Warehouse, start, end, every: dt.timedelta = dt.timedelta(minutes=70),
+                    tag: str = "replay") -> dict[str, StageResult]:
+    """Rebuild all tables from captured responses as the schedule would have
+    filled them: ingestion at each fetch, processing ``every`` so often after
+    ``start``, a snapshot at each midnight up to ``end``.
+
+    Runs are not repeated one by one. A row's fetch time tells which run cleaned
+    it, and each snapshot counts the rows cleaned by then, so the work does not
+    grow with the number of runs. Rows whose run is due after ``end`` stay
+    pending. Rows that are stored already are never revised.
+    """
+    start, end = as_utc(start), as_utc(end)
+    wh.create_tables(spark)
+    captured = wh.read(spark, "fetch_responses").where(F.col("fetched_at").between(ntz_literal(start), ntz_literal(end)))
+    ingested = ingest_stage(spark, wh, end, responses=captured, tag=f"{tag}-ingest")
+
+    due = _next_run("fetched_at", start, every)
+    validated = wh.stage(spark, processing.validate(ingested.rows.where(due <= instant_literal(end))), f"{tag}/validated")
+    written = f"{tag}-process"
+    wh.append(processing.clean_rows(validated, due), "clean_weather", written)
+    wh.append(processing.reject_rows(validated, due), "rejects", written)
+    processed = StageResult({"clean_weather": written, "rejects": written}, wh.read_run(spark, "clean_weather", written))
+
+    midnight = dt.time()
+    first_end = dt.datetime.combine(start.date() + dt.timedelta(days=1), midnight)
+    snapshots = snapshot_backfill(spark, wh, first_end, dt.datetime.combine(end.date(), midnight), tag=f"{tag}-aggregate")
+    return {"ingest": ingested, "process": processed, "aggregate": snapshots}
+
+
 def audit_stamps(spark: SparkSession, wh: Warehouse, results: dict[str, StageResult]) -> DataFrame:
     """For each audit column a run wrote: how many distinct values its new
     rows hold, and the value (one per run is the expected answer)."""
