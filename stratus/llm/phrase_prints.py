@@ -21,9 +21,12 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
+from stratus.llm.blocks import text_bytes
+
 FIRST_LEVEL = 3
 BUCKETS = 64
 EMPTY = 0xFFFF
@@ -77,23 +80,22 @@ def _parse(names: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return _mix(np.add.reduceat(weighted, at)), owner[at]
 
 
-def _minima(texts: list[bytes]) -> np.ndarray:
-    """One row of bucket minima per text."""
-    found = np.full(len(texts) * BUCKETS, EMPTY, np.uint16)
+def _minima(data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """One row of bucket minima per text, given all texts' bytes in a row."""
+    found = np.full(len(sizes) * BUCKETS, EMPTY, np.uint16)
 
     def keep(names: np.ndarray, owner: np.ndarray) -> None:
         hashed = _mix(names ^ MIX)
         value = np.minimum((hashed & np.uint64(0xFFFF)).astype(np.uint16), EMPTY - 1)
         np.minimum.at(found, owner * BUCKETS + (hashed >> np.uint64(58)).astype(np.int64), value)
 
-    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-    owner = np.repeat(np.arange(len(texts)), sizes)
-    names = np.frombuffer(b"".join(texts), np.uint8).astype(np.uint64) + np.uint64(1)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    names = data.astype(np.uint64) + np.uint64(1)
     level = 0
     while len(names):
         if level >= FIRST_LEVEL:
             keep(names, owner)
-        alone = np.bincount(owner, minlength=len(texts))[owner] == 1
+        alone = np.bincount(owner, minlength=len(sizes))[owner] == 1
         if level < FIRST_LEVEL:
             keep(names[alone], owner[alone])
         names, owner = names[~alone], owner[~alone]
@@ -103,23 +105,21 @@ def _minima(texts: list[bytes]) -> np.ndarray:
     return found.reshape(-1, BUCKETS)
 
 
-def text_fingerprints(texts: list[str | None]) -> list[str]:
+def text_fingerprints(texts: pa.Array) -> list[str]:
     """Fingerprints of 256 hex digits, four for each of the 64 minima."""
+    data, borders = text_bytes(texts)
     out: list[str] = []
-    block: list[bytes] = []
-    size = 0
-    for i, text in enumerate(texts):
-        block.append((text or "").encode("utf-8", "surrogatepass"))
-        size += len(block[-1])
-        if size >= CHUNK_BYTES or i + 1 == len(texts):
-            out += [row.astype(">u2").tobytes().hex() for row in _minima(block)]
-            block, size = [], 0
+    while len(out) < len(texts):
+        start = len(out)
+        end = max(start + 1, int(np.searchsorted(borders, borders[start] + CHUNK_BYTES, side="right")) - 1)
+        found = _minima(data[borders[start] : borders[end]], np.diff(borders[start : end + 1]))
+        out += [row.astype(">u2").tobytes().hex() for row in found]
     return out
 
 
-@F.pandas_udf(StringType())
-def fingerprint(texts: pd.Series) -> pd.Series:
-    return pd.Series(text_fingerprints(list(texts)), index=texts.index, dtype=object)
+@F.arrow_udf(StringType())
+def fingerprint(texts: pa.Array) -> pa.Array:
+    return pa.array(text_fingerprints(texts), pa.string())
 
 
 @F.pandas_udf(DoubleType())

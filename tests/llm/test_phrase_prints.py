@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from stratus.llm import phrase_prints
@@ -30,9 +31,10 @@ def test_interior_phrases_do_not_depend_on_the_offset():
 def test_results_do_not_depend_on_the_block(monkeypatch):
     rng = random.Random(5)
     texts = [prose(rng, rng.randint(0, 60)) for _ in range(60)] + [None, "", "a", "aa", "a" * 5000, "ab" * 3000, "漢字" * 40]
-    together = text_fingerprints(texts)
+    column = pa.array(["unused", *texts]).slice(1)
+    together = text_fingerprints(column)
     monkeypatch.setattr(phrase_prints, "CHUNK_BYTES", 1)
-    assert text_fingerprints(texts) == together
+    assert text_fingerprints(column) == together
     assert len(set(together)) == len({t or "" for t in texts})
 
 
