@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from stratus.functions.timefns import event_time, hour_floor, local_to_utc
 from stratus.operators import incremental, ingest, monitoring, processing, quality, rollup
-from stratus.plans import stages
-from stratus.schemas import CLEAN_COLUMNS
+from stratus.plans import maintenance, stages
 from stratus.session import new_run_folder, shared_folder
 from stratus.sources import exchange
 from stratus.sources.fetch import replay_latest
@@ -209,11 +208,17 @@ def clean_duplicate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_duplicate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrites the raw table with each stored row once."""
-    wh = _warehouse(spark, data_dir, "raw-repair")
-    target = Warehouse(root=wh.root)
-    tag = "repaired"
-    target.append(incremental.raw_duplicate_repair(_t(spark, data_dir, "raw_weather")), "raw_weather", tag)
-    return target.read_run(spark, "raw_weather", tag).select("id", "location", "fetched_at", "processed_at", "payload")
+    return maintenance.raw_duplicate_repair(spark, _warehouse(spark, data_dir, "raw-repair"))
+
+
+def repair_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Removes copies, corrects markers and requeues lost readings; returns the new raw table."""
+    return maintenance.repair_warehouse(spark, _warehouse(spark, data_dir, "repair"))
+
+
+def adopt_stable_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves stored rows to the ids that their natural keys give; returns old and new ids."""
+    return maintenance.adopt_stable_ids(spark, _warehouse(spark, data_dir, "adopt"))
 
 
 def lookup_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -394,8 +399,7 @@ def process_stage(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
 
 def clean_rebuild(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
     """Rebuilds the whole clean table from the stored payloads; returns the new table."""
-    target = Warehouse(root=new_run_folder(spark, "clean-rebuild"))
-    return stages.clean_rebuild(spark, _warehouse(spark, data_dir, "rebuild"), target, as_of).rows.select(*CLEAN_COLUMNS)
+    return maintenance.clean_rebuild(spark, _warehouse(spark, data_dir, "rebuild"), as_of)
 
 
 def clean_append(spark: SparkSession, data_dir: str) -> DataFrame:

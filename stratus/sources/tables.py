@@ -5,7 +5,8 @@ example tables exported by an earlier system) and the folder this warehouse
 appends to. Each append lands in its own ``run=<tag>`` sub-folder,
 partitioned below that by the table's date column. Writing a tag again
 replaces only that tag's files, so a replayed write never duplicates rows,
-and a run can read back exactly the rows it added.
+and a run can read back exactly the rows it added. Whole tables are replaced
+through a manifest (see ``generations``); the next read gives the new rows only.
 """
 
 from __future__ import annotations
@@ -18,10 +19,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from stratus.functions.timefns import event_time, instant_to_utc_wall
 from stratus.schemas import PARTITION_COLUMN, TABLE_SCHEMAS
+from stratus.sources.generations import GENERATION, MAX_ROWS, Content, StoredTable, publish
 
 RUN_COLUMN = "run"
 
@@ -73,35 +74,29 @@ class Warehouse:
         names = tables or ("locations", "raw_weather", "clean_weather", "fetch_responses", "weather_3day_agg")
         return cls(root=root.rstrip("/"), seeds={t: [f"{data_dir.rstrip('/')}/{t}.parquet"] for t in names})
 
-    def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+    def stored(self, table: str) -> StoredTable:
+        """The folder that this warehouse appends a table's rows to."""
+        return StoredTable(self.root, table, stored_schema(table), PARTITION_COLUMN[table])
 
     # -- reading -----------------------------------------------------------------
 
-    def _own(self, spark: SparkSession, table: str) -> DataFrame | None:
+    def _own(self, spark: SparkSession, table: str, content: Content | None = None) -> DataFrame | None:
         if table not in PARTITION_COLUMN:
             return None
-        schema = T.StructType(
-            list(stored_schema(table).fields)
-            + [T.StructField(RUN_COLUMN, T.StringType()), T.StructField(PARTITION_COLUMN[table], T.DateType())]
-        )
-        try:
-            return spark.read.schema(schema).option("basePath", self.path(table)).parquet(self.path(table))
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-                return None
-            raise
+        own = self.stored(table).read(spark, content)
+        return own.drop(GENERATION) if own is not None else None
 
     def read(self, spark: SparkSession, table: str, with_stored: bool = False) -> DataFrame:
         """The whole table with its declared columns. ``with_stored`` keeps
         the stored extras (``observed_at``, the partition date and the run)."""
         parts = []
-        for path in self.seeds.get(table, []):
+        content = self.stored(table).content(spark) if table in PARTITION_COLUMN else Content()
+        for path in self.seeds.get(table, []) if content.seeded else []:
             seed = read_declared(spark, path, table)
             if with_stored:
                 seed = _with_stored_columns(seed, table)
             parts.append(seed)
-        own = self._own(spark, table)
+        own = self._own(spark, table, content)
         if own is not None:
             parts.append(own if with_stored else own.select(*TABLE_SCHEMAS[table].fieldNames()))
         if not parts:
@@ -128,14 +123,14 @@ class Warehouse:
         """Every row this warehouse appended, without the seeded rows."""
         own = self._own(spark, table)
         if own is None:
-            raise FileNotFoundError(self.path(table))
+            raise FileNotFoundError(self.stored(table).folder)
         return own.drop(RUN_COLUMN)
 
     def read_run(self, spark: SparkSession, table: str, tag: str) -> DataFrame:
         """Exactly the rows one tagged write added."""
         own = self._own(spark, table)
         if own is None:
-            raise FileNotFoundError(self.path(table))
+            raise FileNotFoundError(self.stored(table).folder)
         return own.where(F.col(RUN_COLUMN) == tag).drop(RUN_COLUMN)
 
     # -- writing -----------------------------------------------------------------
@@ -153,13 +148,28 @@ class Warehouse:
         replaces that tag's rows only. Returns the tag."""
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", tag):
             raise ValueError(f"bad run tag {tag!r}")
-        columns = stored_schema(table).fieldNames()
-        pcol = PARTITION_COLUMN[table]
-        out = df.select(*columns).withColumn(pcol, partition_value(table))
-        (out.write.mode("overwrite").partitionBy(pcol)
-            .parquet(f"{self.path(table)}/{RUN_COLUMN}={tag}"))
+        stored = self.stored(table)
+        stored.write(_filed(df, table), tag, stored.content(df.sparkSession))
         return tag
 
+    def replace(self, spark: SparkSession, tables: dict[str, DataFrame], tag: str = "replaced") -> None:
+        """Make the given rows the whole content of their tables, all in one
+        step. They may be computed from the tables that they replace."""
+        new = {}
+        for table, rows in tables.items():
+            new[table] = Content(generation=new_run_tag(), seeded=False)
+            self.stored(table).write(_filed(rows, table).hint("rebalance", PARTITION_COLUMN[table]), tag, new[table], maxRecordsPerFile=MAX_ROWS)
+        publish(spark, self.root, new)
+
+    def compact(self, spark: SparkSession, table: str, max_rows: int = MAX_ROWS) -> bool:
+        """Merge the small files that appends leave behind; no row changes."""
+        return self.stored(table).compact(spark, f"compacted-{new_run_tag()}", max_rows)
+
+
+def _filed(df: DataFrame, table: str) -> DataFrame:
+    """The columns to store, with the date that the rows are filed under."""
+    return df.select(*stored_schema(table).fieldNames()).withColumn(PARTITION_COLUMN[table], partition_value(table))
+
 
 def _with_stored_columns(df: DataFrame, table: str) -> DataFrame:
     """Derive, for seeded rows, the extras the warehouse stores itself."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stratus.operators import processing
 from stratus.operators.incremental import pending_rows
-from stratus.plans import stages
+from stratus.plans import maintenance, stages
 from stratus.sources.tables import Warehouse
 
 AS_OF = dt.datetime(2025, 12, 1)
@@ -131,9 +131,9 @@ def test_rebuilt_clean_table(spark, sf001, scratch_dir):
     rebuild changes nothing."""
     from stratus.operators.processing import required_fields
 
-    wh, target = Warehouse.over(f"{scratch_dir}/wh", sf001), Warehouse(root=f"{scratch_dir}/new")
-    rows = stages.clean_rebuild(spark, wh, target, dt.datetime(2025, 12, 1)).rows
+    wh = Warehouse.over(f"{scratch_dir}/wh", sf001)
     raw, old = wh.read(spark, "raw_weather"), wh.read(spark, "clean_weather")
+    rows = maintenance.clean_rebuild(spark, wh, dt.datetime(2025, 12, 1))
     good = {r.id for r in required_fields(raw).where("size(errors) = 0").collect()}
     ids = {r.id for r in raw.select("id").collect()}
     stamps = {}
@@ -145,8 +145,6 @@ def test_rebuilt_clean_table(spark, sf001, scratch_dir):
     orphans = [r.raw_id for r in old.select("raw_id").collect() if r.raw_id not in ids]
     assert sorted(r.raw_id for r in got if r.raw_id not in ids) == sorted(orphans)
 
-    raw.write.parquet(f"{scratch_dir}/again/raw_weather.parquet")
-    rows.select(*old.columns).write.parquet(f"{scratch_dir}/again/clean_weather.parquet")
-    again = Warehouse.over(f"{scratch_dir}/wh2", f"{scratch_dir}/again", tables=("raw_weather", "clean_weather"))
-    second = stages.clean_rebuild(spark, again, Warehouse(root=f"{scratch_dir}/newer"), dt.datetime(2026, 1, 1)).rows
+    second = maintenance.clean_rebuild(spark, wh, dt.datetime(2026, 1, 1))
     assert sorted(map(tuple, second.collect())) == sorted(map(tuple, got))
+    assert {r.raw_id for r in wh.read(spark, "rejects").collect()} == ids - good
