@@ -71,6 +71,35 @@ def test_rolling_stream_equals_batch_after_restart(spark, clean, scratch_dir):
     assert before_flush.count() > 0
 
 
+def _folders(spark, log):
+    """Folders that readers open, per day."""
+    files = log.files(spark).withColumn("folder", F.regexp_replace("file", "/[^/]*$", ""))
+    return {r[0]: r.n for r in files.groupBy(log.date_column).agg(F.count_distinct("folder").alias("n")).collect()}
+
+
+def test_compacted_streams_go_on_after_a_restart(spark, clean, scratch_dir):
+    """Every batch merges the ones before it; stopped and resumed each time."""
+    src, out, ck = (f"{scratch_dir}/{name}" for name in ("in", "rolling", "ck"))
+    parts = 4
+    for i in range(parts):
+        clean.where(F.pmod(F.xxhash64("id"), F.lit(parts)) == i).write.parquet(f"{src}/{i}")
+        streams.start_rolling_mean(streams.table_stream(spark, f"{src}/*", "clean_weather"), out, ck, trigger=NOW, compact_every=1).awaitTermination()
+    assert set(_folders(spark, streams.hour_log(out)).values()) <= {1, 2}
+    last = streams.hour_log(out).read(spark).agg(F.max("batch")).first()[0]
+    assert streams.compact_log(spark, streams.hour_log(out), last, "location", "hour")
+    assert set(_folders(spark, streams.hour_log(out)).values()) == {1}
+    assert not streams.compact_log(spark, streams.hour_log(out), last, "location", "hour")
+
+    got = streams.read_hourly_mean(spark, out).withColumnRenamed("hourly_avg", "v")
+    want = rollup.hourly_mean(clean).withColumnRenamed("hourly_avg", "v")
+    assert _rows(got, ("location", "hour")) == _rows(want, ("location", "hour"))
+    streams.flush_rolling_mean(spark, out)
+    assert max(_folders(spark, streams.window_log(out)).values()) <= 3
+    got = streams.read_rolling_mean(spark, out).withColumnRenamed("avg_temp_f", "v")
+    want = rollup.rolling_history(clean).withColumnRenamed("avg_temp_f", "v")
+    assert _rows(got, ("location", "window_end")) == _rows(want, ("location", "window_end"))
+
+
 def test_process_stream_equals_batch_after_restart(spark, sf001, scratch_dir):
     raw = read_declared(spark, f"{sf001}/raw_weather.parquet", "raw_weather")
     _split(raw, scratch_dir)
