@@ -1,8 +1,8 @@
 """Exact reading of the few payloads that Spark's JSON functions misjudge.
 
-Repeated keys, text after the body and text fields that hold numbers, booleans
-or objects need the JSON tokens themselves. Such payloads are read here one by
-one; all others never leave the JVM.
+Repeated keys, text after the body and fields of a wrong type need the JSON tokens
+themselves. Such payloads are read here one by one; all others arrive as nulls
+and cost nothing.
 """
 
 from __future__ import annotations
@@ -11,9 +11,7 @@ import json
 
 import pandas as pd
 
-from stratus.schemas import PAYLOAD_FIELDS
-
-TEXT_FIELDS = ("last_updated", "condition")
+from stratus.schemas import PAYLOAD_FIELDS, PLACE_FIELDS
 
 
 class _Written(str):
@@ -35,25 +33,68 @@ def _decode(payload: str):
         return None
 
 
-def _value(name: str, value):
-    if name in TEXT_FIELDS:
-        return value.encode("utf-8", "replace").decode() if isinstance(value, str) else None
-    if name == "humidity":
-        return int(value) if isinstance(value, _Whole) and len(value) < 12 and -(2**31) <= int(value) < 2**31 else None
+def _text(value) -> str | None:
+    """A string, or a number as it is written."""
+    return value.encode("utf-8", "replace").decode() if isinstance(value, str) else None
+
+
+def _double(value) -> float | None:
     return float(value) if isinstance(value, _Written) else None
 
 
-def read_exactly(payloads: pd.Series) -> pd.DataFrame:
-    """``ok`` (one object with an object ``current``) and the typed fields."""
-    rows = []
-    for payload in payloads:
-        body = _decode(payload) if payload is not None else None
-        current = body.get("current") if isinstance(body, dict) else None
-        if not isinstance(current, dict):
-            rows.append((False, *[None] * len(PAYLOAD_FIELDS)))
-            continue
-        condition = current.get("condition")
-        found = current | {"condition": condition.get("text") if isinstance(condition, dict) else None}
-        rows.append((True, *[_value(name, found.get(name)) for name in PAYLOAD_FIELDS]))
-    out = pd.DataFrame(rows, columns=["ok", *PAYLOAD_FIELDS], dtype=object)
-    return out.astype({"ok": bool, "humidity": "Int32"})
+def _int(value) -> int | None:
+    return int(value) if isinstance(value, _Whole) and len(value) < 12 and -(2**31) <= int(value) < 2**31 else None
+
+
+def _current(found: dict) -> dict:
+    condition = found.get("condition")
+    text = {"condition": {"text": _text(condition.get("text")) if isinstance(condition, dict) else None}, "last_updated": _text(found.get("last_updated"))}
+    return {n: _double(found.get(n)) for n in PAYLOAD_FIELDS} | {"humidity": _int(found.get("humidity"))} | text
+
+
+def _place(found: dict) -> dict:
+    texts = {n: None if isinstance(found.get(n), _Written) else _text(found.get(n)) for n in PLACE_FIELDS}
+    return texts | {n: _double(found.get(n)) for n in ("lat", "lon")}
+
+
+def _rewritten(payloads: pd.Series, section: str, pick) -> pd.Series:
+    """Each payload as plain JSON: ``ok`` (one object that holds the section) and
+    what ``pick`` finds there; null where there is no payload."""
+
+    def rewrite(payload: str) -> str:
+        body = _decode(payload)
+        found = body.get(section) if isinstance(body, dict) else None
+        return json.dumps({"ok": True, "found": pick(found)} if isinstance(found, dict) else {"ok": False})
+
+    return payloads.dropna().map(rewrite).reindex(payloads.index)
+
+
+def read_current(payloads: pd.Series) -> pd.Series:
+    return _rewritten(payloads, "current", _current)
+
+
+def read_place(payloads: pd.Series) -> pd.Series:
+    return _rewritten(payloads, "location", _place)
+
+
+def value_types(payload: str) -> set[tuple[str, str]]:
+    """Path and type of every value inside a payload that is one object."""
+    found: set[tuple[str, str]] = set()
+    body = _decode(payload)
+    rest = [("", body)] if isinstance(body, dict) else []
+    while rest:
+        path, value = rest.pop()
+        if isinstance(value, dict):
+            inside = [(f"{path}.{key}" if path else key, member) for key, member in value.items()]
+        else:
+            inside = [(f"{path}[]", member) for member in value]
+        for place, member in inside:
+            found.add((place, _type_name(member)))
+            if isinstance(member, (dict, list)):
+                rest.append((place, member))
+    return found
+
+
+def _type_name(value) -> str:
+    names = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null", _Whole: "integer", _Written: "number"}
+    return names[type(value)]

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.functions.timefns import event_time, hour_floor, local_to_utc
-from stratus.operators import incremental, ingest, monitoring, processing, quality, rollup
+from stratus.operators import incremental, ingest, monitoring, processing, provider, quality, rollup
 from stratus.plans import maintenance, stages
 from stratus.session import new_run_folder, shared_folder
 from stratus.sources import exchange
@@ -293,6 +293,21 @@ def daily_operations_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.daily_operations_report(*(_t(spark, data_dir, t) for t in tables))
 
 
+def current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listed location's newest reading beside its newest three-day mean."""
+    return provider.current_conditions(*(_t(spark, data_dir, t) for t in ("locations", "clean_weather", "weather_3day_agg")))
+
+
+def location_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place that each polled key stood for, and since when."""
+    return provider.location_directory(_t(spark, data_dir, "raw_weather"))
+
+
+def payload_shape_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every path and value type found in the stored payloads, and when."""
+    return provider.payload_shape_report(_t(spark, data_dir, "raw_weather"))
+
+
 def processing_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seconds from fetch to clean per location."""
     return monitoring.processing_delay_stats(_t(spark, data_dir, "clean_weather"))

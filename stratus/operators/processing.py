@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus.functions.ids import clean_id
-from stratus.functions.jsonfns import is_single_object, parse_payload, required_field_errors, with_payload_fields
+from stratus.functions.jsonfns import is_single_object, required_field_errors, with_payload_fields
 from stratus.functions.timefns import as_utc, event_time, instant_literal
 from stratus.operators.incremental import distinct_raw
 from stratus.schemas import CLEAN_COLUMNS, PAYLOAD_FIELDS
@@ -35,9 +35,8 @@ def parsed_rows(raw: DataFrame) -> DataFrame:
     ``errors``. Parsing happens before the shuffle, so only parsed fields
     move, never the payload text. Copies of an id are identical as stored;
     should they differ, ``_one_per_id`` picks one deterministically."""
-    rows = raw.select("id", "location", "fetched_at", "processed_at", "payload")
-    parsed = with_payload_fields(rows).withColumn("errors", required_field_errors())
-    return _one_per_id(parsed.withColumn("_hash", F.xxhash64("payload")).drop("payload"))
+    rows = raw.select("id", "location", "fetched_at", "processed_at", "payload", F.xxhash64("payload").alias("_hash"))
+    return _one_per_id(with_payload_fields(rows).withColumn("errors", required_field_errors()).drop("payload"))
 
 
 def flatten_payload(raw: DataFrame) -> DataFrame:
@@ -106,7 +105,7 @@ def json_parse_failures(raw: DataFrame) -> DataFrame:
     """Raw rows whose body is not exactly one JSON object, kept for diagnosis.
     Only failing bodies travel through the shuffle."""
     rows = raw.select("id", "location", "fetched_at", "processed_at", "payload")
-    bad = ~is_single_object("payload", parse_payload("payload"))
+    bad = ~is_single_object("payload")
     slim = rows.withColumn("_bad", bad).select(
         "id", "location", "fetched_at", "processed_at", "_bad", F.xxhash64("payload").alias("_hash"),
         F.when(F.col("_bad"), F.col("payload")).alias("payload"))

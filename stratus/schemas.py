@@ -25,6 +25,9 @@ PAYLOAD_FIELDS = (
     "gust_kph",
 )
 
+# What a payload's ``location`` object says about the place.
+PLACE_FIELDS = ("name", "region", "country", "lat", "lon", "tz_id")
+
 
 def _field_type(name: str) -> T.DataType:
     if name in ("last_updated", "condition"):

@@ -50,3 +50,12 @@ def test_fetch_keeps_declared_types(spark, sf001):
     out = fetch_payloads(location_source(locations), ReplayTransport({}), 3)
     assert out.where(F.col("status").isNotNull()).count() == 0
     assert out.count() == location_source(locations).count()
+
+
+def test_large_exports_are_cut_into_files(spark, sf001, scratch_dir):
+    clean = read_declared(spark, f"{sf001}/clean_weather.parquet", "clean_weather").coalesce(1)
+    exchange.write_csv(clean, f"{scratch_dir}/csv", rows_per_file=500)
+    back = exchange.read_csv(spark, f"{scratch_dir}/csv")
+    per_file = back.groupBy(F.input_file_name()).count()
+    assert per_file.agg(F.max("count")).first()[0] == 500
+    assert back.exceptAll(clean).count() == 0 and back.count() == clean.count()

@@ -73,6 +73,7 @@ CASES = {
     "current_not_object": json.dumps({"current": 5}),
     "nan_token": json.dumps(GOOD).replace("68.0", "NaN"),
     "single_quotes": json.dumps(GOOD).replace('"', "'"),
+    "forged_member": json.dumps(GOOD) + '],"v":[' + json.dumps(GOOD),
     "huge_number": variant(gust_kph=1e308).replace("1e+308", "1e400"),
 }
 
@@ -129,10 +130,11 @@ def test_every_stored_payload_follows_the_rules(spark, table_dirs):
             assert errs[rid] == ref.errors(body), rid
 
 
-def test_validation_refuses_to_run_without_partial_results(spark, raw_cases):
+def test_fields_do_not_depend_on_partial_results(spark, raw_cases):
+    """Spark may drop a whole record for one field of a wrong type."""
     spark.conf.set("spark.sql.json.enablePartialResults", "false")
     try:
-        with pytest.raises(RuntimeError):
-            processing.required_fields(raw_cases)
+        test_fields_follow_the_rules(raw_cases)
+        test_errors_follow_the_rules(raw_cases)
     finally:
         spark.conf.set("spark.sql.json.enablePartialResults", "true")
