@@ -14,7 +14,8 @@ Rules for odd rows: null roles and texts count as empty, null scores as 0; a
 message whose parent is missing starts a conversation; messages that answer
 each other in a circle have no root and are left out; rows that repeat a
 message id of a tree count once (the smallest text stays); equal scores go to
-the smallest leaf id.
+the smallest leaf id; messages without a tree form one tree; a message without an
+id has no place in its tree and is left out.
 """
 
 from __future__ import annotations
@@ -69,7 +70,8 @@ def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     ``messages`` has tree, id, parent, role, text and score. Returns tree,
     leaf, ``back`` (0 for the leaf, counting up to the root), role and text.
     """
-    clean = messages.select("tree", "id", "parent", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce("score", F.lit(0.0)).alias("score"))
+    # As a struct, a missing tree equals itself in joins.
+    clean = messages.where("id is not null").select(F.struct("tree").alias("tree"), "id", "parent", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce("score", F.lit(0.0)).alias("score"))
     one = Window.partitionBy("tree", "id").orderBy("text", "role", "parent")
     clean = stage(clean.withColumn("copy", F.row_number().over(one)).where("copy = 1").drop("copy"), "messages")
     jumps = _jump_tables(clean.select("tree", "id", "parent", "score"))
@@ -83,7 +85,7 @@ def best_branches(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     for k, jump in enumerate(jumps[:-1]):
         above = paths.join(jump.where("up is not null").select("tree", "id", "up"), ["tree", "id"])
         paths = stage(paths.unionByName(above.select("tree", "leaf", F.col("up").alias("id"), (F.col("back") + 2**k).alias("back"))), "reply-paths")
-    return paths.join(clean, ["tree", "id"]).select("tree", "leaf", "back", "role", "text")
+    return paths.join(clean, ["tree", "id"]).select("tree.tree", "leaf", "back", "role", "text")
 
 
 def format_conversations(paths: DataFrame, loss_role: str = "assistant") -> DataFrame:

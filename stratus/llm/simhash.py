@@ -98,9 +98,9 @@ def candidate_keys(fingerprints: np.ndarray) -> list[np.ndarray]:
     return [row[mask] for row, mask in zip(table, kept)]
 
 
-def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3) -> DataFrame:
-    """One row per document: id, ``fingerprint`` (16 hex digits) and
-    ``component_id``, the smallest id reachable over links of two bits."""
+def _labelled(docs: DataFrame, id_col: str, text_col: str, shingle_words: int) -> DataFrame:
+    """One row per document: ``id``, ``text_hash``, ``fp``, and ``root``, the
+    fingerprint that stands for its component, with ``component_id``."""
 
     @F.pandas_udf("long")
     def fingerprint(texts: pd.Series) -> pd.Series:
@@ -111,7 +111,7 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def keys(values: pd.Series) -> pd.Series:
         return pd.Series(candidate_keys(values.to_numpy(np.int64).view(np.uint64)))
 
-    marked = stage(docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col)).alias("fp")), "fingerprints")
+    marked = stage(docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), fingerprint(F.col(text_col)).alias("fp")), "fingerprints")
     distinct = stage(marked.groupBy("fp").agg(F.min("id").alias("first_id")), "distinct-fingerprints")
 
     keyed = distinct.select("fp", F.explode(keys("fp")).alias("key"))
@@ -125,25 +125,26 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     roots = star_components(links)
     named = distinct.join(roots, distinct.fp == roots.node, "left").select("fp", "first_id", F.coalesce("root", "fp").alias("root"))
     smallest = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    labels = named.join(smallest, "root").select("fp", "component_id")
-    return marked.join(labels, "fp").select(
-        F.col("id").alias(id_col), F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id"
-    )
+    return marked.join(named.join(smallest, "root").select("fp", "root", "component_id"), "fp")
+
+
+def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3) -> DataFrame:
+    """One row per document: id, ``fingerprint`` (16 hex digits) and
+    ``component_id``, the smallest id reachable over links of two bits."""
+    fingerprint = F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint")
+    return _labelled(docs, id_col, text_col, shingle_words).select(F.col("id").alias(id_col), fingerprint, "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3) -> DataFrame:
-    """The documents, all columns kept, with one left of each component.
-
-    The one with the smallest id stays; of rows that repeat this id, the
-    one with the smallest text. Rows without an id cannot be told apart by
-    the result and are kept.
-    """
-    groups = simhash_groups(docs, id_col, text_col, shingle_words)
-    leaders = groups.where(F.col(id_col) == F.col("component_id")).select(F.col(id_col).alias("__leader")).distinct()
-    known = docs.where(F.col(id_col).isNotNull()).join(leaders, F.col(id_col) == F.col("__leader"), "left_semi")
-    order = Window.partitionBy(id_col).orderBy(text_col)
-    one = known.withColumn("__copy", F.row_number().over(order)).where("__copy = 1").drop("__copy")
-    return one.unionByName(docs.where(F.col(id_col).isNull()))
+    """The documents, all columns kept, with one row left of each component: the
+    one with the smallest id, rows without an id last. Rows are told apart by id
+    and text, so repeated and missing ids neither lose nor keep other texts."""
+    rows = _labelled(docs, id_col, text_col, shingle_words)
+    leaders = rows.groupBy("root").agg(F.min(F.struct(F.col("id").isNull(), "id", "text_hash")).alias("first"))
+    leaders = leaders.select(F.col("first.id").alias("__id"), F.col("first.text_hash").alias("__hash"))
+    found = docs.withColumn("__text", F.xxhash64(text_col)).join(leaders, F.col(id_col).eqNullSafe(F.col("__id")) & (F.col("__text") == F.col("__hash")))
+    one = Window.partitionBy("__id", "__hash").orderBy(F.lit(0))
+    return found.withColumn("__copy", F.row_number().over(one)).where("__copy = 1").select(*docs.columns)
 
 
 def near_duplicate_groups(spark, data_dir: str) -> DataFrame:

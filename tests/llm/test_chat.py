@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from stratus.llm.chat import best_branches, escape, format_conversations, read_loss_text, read_turns, unescape
+from stratus.llm.chat import best_branches, conversation_digests, escape, format_conversations, read_loss_text, read_turns, unescape
 
 SCHEMA = "tree long, id long, parent long, role string, text string, score double"
 
@@ -61,3 +61,11 @@ def test_circles_repeats_and_no_rows(spark):
     df = spark.createDataFrame(rows, SCHEMA)
     assert [(r.tree, r.text) for r in best_branches(df).collect()] == [(2, "c")]
     assert format_conversations(best_branches(df.limit(0))).count() == 0
+
+
+def test_conversations_without_an_id_and_clashing_columns(spark):
+    # Made-up turns.
+    rows = [(None, 1, 0, "user", "hi", 0.0, 9), (None, 2, 1, "assistant", "hello", 0.0, 9), (5, 1, 0, "user", "yo", 0.0, 9), (5, None, 1, "user", "lost", 0.0, 9)]
+    schema = "tree long, id long, parent long, role string, text string, score double, back long"
+    got = {r.conv_id: (r.n_turns, r.loss_chars) for r in conversation_digests(spark.createDataFrame(rows, schema)).collect()}
+    assert got == {None: (2, 5), 5: (1, 0)}

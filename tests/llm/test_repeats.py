@@ -5,23 +5,26 @@ import random
 import numpy as np
 import pytest
 
-from stratus.llm.repeats import CROWDED, LEFT, WINDOW, kept_bytes, remove_repeats, repeat_reach
+from stratus.llm.repeats import CROWDED, WINDOW, kept_bytes, remove_repeats, repeat_reach
 from stratus.llm.suffixes import blind_trie_order, sort_suffixes
 
 
-def plain_cuts(texts):
+LEFT = WINDOW - WINDOW // 4
+
+
+def plain_cuts(texts, window=WINDOW):
     """Which bytes of each text lie in a window that starts elsewhere too."""
     seen = {}
     raws = [(t or "").encode() for t in texts]
     for raw in raws:
-        for i in range(len(raw) - WINDOW + 1):
-            seen[raw[i : i + WINDOW]] = seen.get(raw[i : i + WINDOW], 0) + 1
+        for i in range(len(raw) - window + 1):
+            seen[raw[i : i + window]] = seen.get(raw[i : i + window], 0) + 1
     cuts = []
     for raw in raws:
         cut = [False] * len(raw)
-        for i in range(len(raw) - WINDOW + 1):
-            if seen[raw[i : i + WINDOW]] > 1:
-                cut[i : i + WINDOW] = [True] * WINDOW
+        for i in range(len(raw) - window + 1):
+            if seen[raw[i : i + window]] > 1:
+                cut[i : i + window] = [True] * window
         cuts.append((raw, cut))
     return cuts
 
@@ -95,3 +98,18 @@ def test_suffix_order(letters):
         assert a[:n] == b[:n] and (n == 56 or a[n] != b[n])
     trie, _ = blind_trie_order(texts)
     assert [texts[i] for i in trie] == sorted(texts)
+
+
+def test_shorter_repeats_of_enough_words(spark):
+    texts = corpus()
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in remove_repeats(docs, window=140, min_words=50).collect()}
+    some = 0
+    for i, (raw, cut) in enumerate(plain_cuts(texts, 140)):
+        borders = [j for j in range(len(cut) + 1) if (cut[j] if j < len(cut) else False) != (cut[j - 1] if j else False)]
+        long_runs = [(a, b) for a, b in zip(borders[::2], borders[1::2]) if len(raw[a:b].split()) >= 50]
+        some += len(long_runs)
+        for a, b in reversed(long_runs):
+            raw = raw[:a] + raw[b:]
+        assert (got[i] or "") == raw.decode("utf-8", "ignore"), i
+    assert some > 20

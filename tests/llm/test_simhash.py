@@ -73,7 +73,10 @@ def test_repeated_ids_null_ids_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "a b c d"), (1, "a b c d"), (None, "a b c d"), (2, "x y z")], schema)
     groups = sorted((r.doc_id or 0, r.component_id) for r in simhash_groups(docs).collect())
     assert groups == [(0, 1), (1, 1), (1, 1), (2, 2)]
-    assert sorted(r.doc_id or 0 for r in drop_near_duplicates(docs).collect()) == [0, 1, 2]
+    assert sorted(r.doc_id or 0 for r in drop_near_duplicates(docs).collect()) == [1, 2]
+    more = spark.createDataFrame([(1, "quite another text"), (None, "no id here"), (None, "no id here"), (None, "nor in this one")], schema)
+    kept = sorted(r.text for r in drop_near_duplicates(docs.union(more)).collect())
+    assert kept == ["a b c d", "no id here", "nor in this one", "quite another text", "x y z"]
     assert simhash_groups(docs.limit(0)).count() == 0
 
 
