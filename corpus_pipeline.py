@@ -29,8 +29,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut strings of 400 bytes or more that occur more than once."""
-    return remove_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Cut passages of 50 words or more that occur more than once. Fifty short
+    words can take as few as 140 bytes."""
+    return remove_repeats(docs, window=140, min_words=50).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
