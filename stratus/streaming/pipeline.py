@@ -117,7 +117,8 @@ def _write_changes(batch: DataFrame, out: str, batch_id: int, compact_every: int
     if batch_id and batch_id % compact_every == 0:
         compact_log(spark, log, batch_id - 1, "location", "hour")
     changed = batch.select("location", "hour", "temp_sum", "readings", (F.col("temp_sum") / F.col("readings")).alias("hourly_avg"))
-    log.write(changed.withColumn(HOUR_DATE, F.to_date("hour")), batch_id, log.content(spark))
+    # A day has at most 24 rows per location: one file.
+    log.write(changed.withColumn(HOUR_DATE, F.to_date("hour")).repartition(HOUR_DATE), batch_id, log.content(spark))
 
 
 def start_hourly_mean(clean: DataFrame, out: str, checkpoint: str, trigger=None, compact_every: int = COMPACT_EVERY) -> StreamingQuery:
@@ -173,7 +174,7 @@ def _latest_hour(changes: DataFrame) -> dt.datetime | None:
 
 def _write_windows(windows: DataFrame, out: str, batch_id: int) -> None:
     log = window_log(out)
-    log.write(windows.withColumn("window_date", F.to_date("window_end")), batch_id, log.content(windows.sparkSession))
+    log.write(windows.withColumn("window_date", F.to_date("window_end")).repartition("window_date"), batch_id, log.content(windows.sparkSession))
 
 
 def start_rolling_mean(clean: DataFrame, out: str, checkpoint: str, trigger=None,
