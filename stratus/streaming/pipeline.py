@@ -98,6 +98,14 @@ def window_log(out: str) -> StoredTable:
     return _log(out, "windows", {"location": T.StringType(), **bounds, "avg_temp_f": T.DoubleType()}, "window_date")
 
 
+def _changes(spark: SparkSession, log: StoredTable) -> DataFrame:
+    """All that is on record; no rows before the first write."""
+    rows = log.read(spark)
+    if rows is not None:
+        return rows
+    return spark.createDataFrame([], T.StructType([*log.schema.fields]).add(log.run_column, log.run_type).add(log.date_column, "date"))
+
+
 def _latest(rows: DataFrame, log: StoredTable, *key: str) -> DataFrame:
     """Each key's row as the last batch that changed it left it."""
     others = [c for c in log.schema.fieldNames() if c not in key]
@@ -136,7 +144,7 @@ def start_hourly_mean(clean: DataFrame, out: str, checkpoint: str, trigger=None,
 def read_hourly_mean(spark: SparkSession, out: str, since: dt.datetime | None = None) -> DataFrame:
     """The current hourly means: the latest change of each hour. ``since``
     reads only the date partitions from that day on."""
-    changes = hour_log(out).read(spark)
+    changes = _changes(spark, hour_log(out))
     if since is not None:
         changes = changes.where(F.col(HOUR_DATE) >= F.lit(since.date()))
     return changes.groupBy("location", "hour").agg(

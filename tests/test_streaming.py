@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from stratus import jobs
 from stratus.functions.timefns import event_time
 from stratus.operators import rollup
 from stratus.plans import stages
@@ -129,3 +130,16 @@ def test_ingest_stream_equals_batch_after_restart(spark, sf001, scratch_dir):
     cols = ["id", "location", "fetched_at", "processed_at", "payload"]
     got = wh.read_appended(spark, "raw_weather").select(*cols)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(*cols).collect()))
+
+
+def _in_several_files(spark, source, folder, *tables):
+    for table in tables:
+        read_declared(spark, f"{source}/{table}.parquet", table).repartition(3).write.parquet(f"{folder}/{table}.parquet")
+
+
+def test_stream_jobs_read_tables_of_several_files(spark, sf001, scratch_dir):
+    _in_several_files(spark, sf001, scratch_dir, "locations", "fetch_responses", "raw_weather", "clean_weather")
+    for job in (jobs.stream_ingest, jobs.stream_process):
+        assert job(spark, scratch_dir).count() == job(spark, sf001).count() > 0
+    got, want = (_rows(job(spark, scratch_dir).withColumnRenamed("hourly_avg", "v"), ("location", "hour")) for job in (jobs.stream_hourly_mean, jobs.hourly_mean))
+    assert got == want and got
