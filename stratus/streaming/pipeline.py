@@ -249,4 +249,4 @@ def flush_rolling_mean(spark: SparkSession, out: str, lookback_days: int = LOOKB
 def read_rolling_mean(spark: SparkSession, out: str) -> DataFrame:
     """The emitted windows, each at its latest revision."""
     log = window_log(out)
-    return _latest(log.read(spark), log, "location", "window_end").select("location", "window_start", "window_end", "avg_temp_f")
+    return _latest(_changes(spark, log), log, "location", "window_end").select("location", "window_start", "window_end", "avg_temp_f")

@@ -143,3 +143,14 @@ def test_stream_jobs_read_tables_of_several_files(spark, sf001, scratch_dir):
         assert job(spark, scratch_dir).count() == job(spark, sf001).count() > 0
     got, want = (_rows(job(spark, scratch_dir).withColumnRenamed("hourly_avg", "v"), ("location", "hour")) for job in (jobs.stream_hourly_mean, jobs.hourly_mean))
     assert got == want and got
+
+
+def test_rolling_stream_job_reads_a_table_of_several_files(spark, sf001, scratch_dir):
+    _in_several_files(spark, sf001, scratch_dir, "clean_weather")
+    got, want = (_rows(job(spark, scratch_dir).withColumnRenamed("avg_temp_f", "v"), ("location", "window_end")) for job in (jobs.stream_rolling_mean, jobs.rolling_history))
+    assert got == want and got
+
+
+def test_rolling_stream_job_on_an_empty_table(spark, sf001, scratch_dir):
+    read_declared(spark, f"{sf001}/clean_weather.parquet", "clean_weather").limit(0).write.parquet(f"{scratch_dir}/clean_weather.parquet")
+    assert jobs.stream_rolling_mean(spark, scratch_dir).count() == 0
