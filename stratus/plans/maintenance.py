@@ -56,9 +56,9 @@ def repair_warehouse(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return wh.read(spark, "raw_weather")
 
 
-def _first_per_id(rows: DataFrame, *order: Column) -> DataFrame:
-    """``rows`` with ``kept``: true on the first row of each ``new_id``."""
-    place = F.row_number().over(Window.partitionBy("new_id").orderBy(*order, "id"))
+def _first_per_key(rows: DataFrame, *order: Column) -> DataFrame:
+    """``rows`` with ``kept``: true on the first row of each ``key``."""
+    place = F.row_number().over(Window.partitionBy("key").orderBy(*order, "id"))
     return rows.withColumn("kept", place == 1)
 
 
@@ -72,30 +72,43 @@ def adopt_stable_ids(spark: SparkSession, wh: Warehouse) -> DataFrame:
     ``new_id`` and ``kept`` for every id. Rejects are not moved; those rows are
     rejected once more under their new ids.
     """
-    raw = incremental.distinct_raw(wh.read(spark, "raw_weather"), ("location", "fetched_at", "processed_at")).withColumn("new_id", raw_id())
-    raw = wh.stage(spark, raw, f"adopt-{new_run_tag()}/raw")
-    clean = wh.read(spark, "clean_weather")
-    known = raw.select(F.col("id").alias("raw_id"), F.col("new_id").alias("_raw"))
-    clean = clean.join(known, "raw_id", "left").withColumn("new_raw_id", F.coalesce("_raw", raw_id())).drop("_raw")
-    clean = _first_per_id(clean.withColumn("new_id", clean_id("new_raw_id")), F.col("processed_at"))
-    clean = wh.stage(spark, clean, f"adopt-{new_run_tag()}/clean")
-    referred = clean.where("kept").select(F.col("raw_id").alias("id"), F.lit(True).alias("_referred")).distinct()
-    raw = _first_per_id(raw.join(referred, "id", "left"), F.col("_referred").asc_nulls_last(), F.col("processed_at").asc_nulls_last())
-    snapshots = _first_per_id(wh.read(spark, "weather_3day_agg").withColumn("new_id", snapshot_id()), F.col("aggregated_at"))
-
-    tables = {"raw_weather": raw, "clean_weather": clean, "weather_3day_agg": snapshots}
-    parts = [rows.select(F.lit(table).alias("table_name"), F.col("id").alias("old_id"), "new_id", "kept") for table, rows in tables.items()]
-    moved = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    moved = wh.stage(spark, moved.groupBy("table_name", "old_id").agg(F.first("new_id").alias("new_id"), F.max("kept").alias("kept")), f"adopt-{new_run_tag()}/ids")
-
-    # The payloads are only read now, for the rows that stay.
-    stays = raw.where("kept").select("id", "new_id")
-    whole = incremental.distinct_raw(wh.read(spark, "raw_weather")).join(stays, "id")
-    renamed = clean.where("kept").drop("raw_id").withColumnRenamed("new_raw_id", "raw_id")
+    # Rows travel with their short natural keys; the long ids are computed from them at the end.
+    run, key = f"adopt-{new_run_tag()}", F.struct("location", "fetched_at")
+    new_raw_id = raw_id(F.col("key.location"), F.col("key.fetched_at"))
+    stored = wh.read(spark, "raw_weather")
+    counted = stored.select("id", "location", "fetched_at", "processed_at", F.count("*").over(Window.partitionBy("id")).alias("copies"))
+    raw = incremental.distinct_raw(counted, ("location", "fetched_at", "processed_at", "copies"))
+    raw = wh.stage(spark, raw.select("id", key.alias("key"), "processed_at", "copies"), f"{run}/raw")
+    clean = wh.read(spark, "clean_weather").join(raw.select(F.col("id").alias("raw_id"), "key"), "raw_id", "left")
+    clean = _first_per_key(clean.withColumn("key", F.coalesce("key", key)), F.col("processed_at"))
+    clean = wh.stage(spark, clean, f"{run}/clean")
+    referred = clean.where("kept").select(F.col("raw_id").alias("id")).distinct().withColumn("_referred", F.lit(True))
+    raw = _first_per_key(raw.join(referred, "id", "left"), F.col("_referred").asc_nulls_last(), F.col("processed_at").asc_nulls_last())
+    raw = wh.stage(spark, raw.select("id", "key", "copies", "kept"), f"{run}/kept-raw").withColumn("new_id", new_raw_id)
+    snapshots = wh.read(spark, "weather_3day_agg").withColumn("key", F.struct("location", "window_end"))
+    snapshots = _first_per_key(snapshots, F.col("aggregated_at"))
+
+    def moved_ids(table: str, rows: DataFrame, new_id: Column) -> DataFrame:
+        return rows.select(F.lit(table).alias("table_name"), F.col("id").alias("old_id"), new_id.alias("new_id"), "kept")
+
+    def each_id(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("id").agg(F.first("key").alias("key"), F.max("kept").alias("kept"))
+
+    moved = moved_ids("raw_weather", raw, F.col("new_id"))
+    moved = moved.unionByName(moved_ids("clean_weather", each_id(clean), clean_id(new_raw_id)))
+    moved = moved.unionByName(moved_ids("weather_3day_agg", each_id(snapshots), snapshot_id(F.col("key.location"), F.col("key.window_end"))))
+    moved = wh.stage(spark, moved, f"{run}/ids")
+
+    # Payloads are only read now. Most rows stay as they are, so only those with copies are brought together.
+    merged = wh.stage(spark, raw.where("copies > 1 or not kept").select("id", "new_id", "kept"), f"{run}/merged")
+    merged = incremental.small_or_shuffled(merged)
+    single = stored.where("id is not null").join(merged, "id", "left_anti").withColumn("new_id", raw_id())
+    stays = merged.where("kept").select("id", "new_id")
+    whole = single.unionByName(incremental.distinct_raw(stored.join(stays, "id", "left_semi")).join(stays, "id"))
     wh.replace(spark, {
         "raw_weather": whole.drop("id").withColumnRenamed("new_id", "id"),
-        "clean_weather": rollup.with_observed_at(renamed.drop("id").withColumnRenamed("new_id", "id")),
-        "weather_3day_agg": snapshots.where("kept").drop("id").withColumnRenamed("new_id", "id"),
+        "clean_weather": rollup.with_observed_at(clean.where("kept").withColumn("raw_id", new_raw_id).withColumn("id", clean_id())),
+        "weather_3day_agg": snapshots.where("kept").withColumn("id", snapshot_id()),
     })
     return moved
 

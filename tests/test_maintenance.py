@@ -115,6 +115,22 @@ def test_stable_ids(spark, wh):
     assert all(r.old_id == r.new_id and r.kept for r in maintenance.adopt_stable_ids(spark, wh).collect())
 
 
+def test_stable_ids_bring_only_copied_payloads_together(spark, wh, monkeypatch):
+    raw = wh.read(spark, "raw_weather")
+    copied = raw.groupBy("id").count().where("count > 1")
+    merged = raw.count() - raw.select("location", "fetched_at").distinct().count()
+    moved, distinct_raw = [], maintenance.incremental.distinct_raw
+
+    def watched(rows, *columns):
+        if not columns:
+            moved.append(rows.count())
+        return distinct_raw(rows, *columns)
+
+    monkeypatch.setattr(maintenance.incremental, "distinct_raw", watched)
+    maintenance.adopt_stable_ids(spark, wh)
+    assert copied.count() > 0 and copied.count() <= sum(moved) <= 2 * merged < raw.count()
+
+
 def appended(spark, data_dir, scratch_dir, pieces=3):
     """The tables' first days, stored as several appends."""
     given, own = Warehouse.over(f"{scratch_dir}/given", data_dir), Warehouse(root=f"{scratch_dir}/own")
