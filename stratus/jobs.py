reject_reason_summary: parse each pending payload once

Symptom: The summary took 842 CPU seconds per GB of input, nearly all of it in one stage.
Evidence: Spark moved the filter for failing rows below the parse and copied the parse into it; the plan held 308 from_json calls, so each payload was parsed many times.
Fix: The reasons are checkpointed before they are filtered, without the 18 fields and the bodies, so the filter reads a finished column.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1604 -> 308 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 123 -> 15 s, peak JVM execution memory of a task 425 -> 392 MB; at 6 GB of input CPU 7573 -> 540 s, shuffle 2.13 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 5.26 -> 5.26 GB, longest task 205 -> 13 s, peak JVM execution memory of a task 581 -> 547 MB; with hot keys, at 1 GB of input CPU 1510 -> 277 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 119 -> 11 s, peak JVM execution memory of a task 425 -> 392 MB.

@@ -177,10 +177,14 @@ def reject_rows(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
 
 
 def reject_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many pending raw rows fail validation, per location and reason."""
+    """How many pending raw rows fail validation, per location and reason.
+    The reasons are checkpointed, without the bodies: Spark would otherwise copy
+    the parse into the filter for failing rows, many times per payload."""
     queue = incremental.pending_rows(_t(spark, data_dir, "raw_weather"), _t(spark, data_dir, "clean_weather"))
-    rejects = processing.reject_rows(processing.validate(queue), AS_OF)
-    return processing.reject_reason_summary(rejects)
+    shared_folder(spark)
+    no_body = F.lit(None).cast("string").alias("payload")
+    validated = processing.validate(queue).select("id", "location", "errors", no_body).checkpoint()
+    return processing.reject_reason_summary(processing.reject_rows(validated, AS_OF))
 
 
 # -- work queue and lineage ----------------------------------------------------------

@@ -10,8 +10,10 @@ from collections import Counter
 import pytest
 
 from stratus import jobs
+from stratus.schemas import TABLE_SCHEMAS
 from tests import payload_rules as ref
 from tests.compare import SQL_DIR, duckdb_result
+from tests.test_payloads import CASES
 
 
 def _uuid(text: str) -> str:
@@ -60,6 +62,20 @@ def test_reject_reason_summary_counts_each_reason(spark, table_dirs, expected):
         assert got == dict(want)
 
 
+def test_reject_reasons_come_from_one_parse_per_pending_row(spark, scratch_dir):
+    # Made-up rows: copies, a copy with a marker, nulls and bodies that fail.
+    at = dt.datetime(2026, 4, 18, 12)
+    raw = [("copied", "1", at, None, CASES["missing_temp_f"])] * 2
+    raw += [("marked", "1", at, None, CASES["not_json"]), ("marked", "1", at, at, CASES["not_json"])]
+    raw += [("nowhere", None, at, None, CASES["null_temp_c"]), ("no body", "1", at, None, None), (None, "1", at, None, CASES["not_json"])]
+    raw += [("good", "1", at, None, CASES["good"])]
+    for table, rows in {"raw_weather": raw, "clean_weather": []}.items():
+        spark.createDataFrame(rows, TABLE_SCHEMAS[table]).write.parquet(f"{scratch_dir}/{table}.parquet")
+    summary = jobs.reject_reason_summary(spark, scratch_dir)
+    assert sorted(map(tuple, summary.collect()), key=str) == [("1", "payload", 1), ("1", "temp_f", 1), (None, "temp_c", 1)]
+    assert "from_json" not in summary._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_lineage_audit_matches_field_comparison(spark, table_dirs):
     for data_dir in table_dirs:
         raw = {r.id: r for r in spark.read.parquet(f"{data_dir}/raw_weather.parquet").collect()}
