@@ -7,6 +7,7 @@ it is done changes nothing.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -116,16 +117,13 @@ def adopt_stable_ids(spark: SparkSession, wh: Warehouse) -> DataFrame:
 def compact_tables(spark: SparkSession, wh: Warehouse, tables=("raw_weather", "clean_weather", "weather_3day_agg"), max_rows: int = MAX_ROWS) -> DataFrame:
     """Merge each table's small files, date by date. Returns ``table_name``,
     ``partition_date``, ``rows``, ``files_before`` and ``files_after``."""
-
-    def counted(table: str) -> DataFrame:
-        return wh.stored(table).files(spark).groupBy(F.col(PARTITION_COLUMN[table]).alias("partition_date")).agg(F.sum("rows").alias("rows"), F.count("*").alias("files"))
-
     found = []
     for table in tables:
-        before = wh.stage(spark, counted(table).drop("rows"), f"compact-{new_run_tag()}/{table}").withColumnsRenamed({"files": "files_before", "partition_date": "_date"})
-        wh.compact(spark, table, max_rows)
-        both = counted(table).join(before, F.col("partition_date").eqNullSafe(F.col("_date")))
-        found.append(both.select(F.lit(table).alias("table_name"), "partition_date", "rows", "files_before", F.col("files").alias("files_after")))
+        merged = wh.compact(spark, table, max_rows)
+        merged = spark.createDataFrame(pa.table({"_date": pa.array(merged.keys(), pa.date32()), "_files": pa.array(merged.values(), pa.int64())}))
+        after = wh.stored(table).files(spark).groupBy(F.col(PARTITION_COLUMN[table]).alias("partition_date")).agg(F.sum("rows").alias("rows"), F.count("*").alias("files_after"))
+        both = after.join(F.broadcast(merged), F.col("partition_date").eqNullSafe(F.col("_date")), "left")  # one row per calendar day
+        found.append(both.select(F.lit(table).alias("table_name"), "partition_date", "rows", F.coalesce("_files", "files_after").alias("files_before"), "files_after"))
     report = found[0]
     for part in found[1:]:
         report = report.unionByName(part)

@@ -12,6 +12,7 @@ else may write to it.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import uuid
 from collections.abc import Callable
@@ -96,35 +97,38 @@ class StoredTable:
         path = f"{self.folder}/{GENERATION}={content.generation}/{self.run_column}={run}"
         rows.write.mode("overwrite").options(**options).partitionBy(self.date_column).parquet(path)
 
-    def files(self, spark: SparkSession) -> DataFrame:
-        """Rows per date and file, leaving out files without rows."""
+    def files(self, spark: SparkSession, stored: DataFrame | None = None) -> DataFrame:
+        """Rows per date and file, leaving out files without rows. Pass the
+        ``stored`` rows when they are at hand, so their folders aren't listed again."""
         path = F.col("_metadata.file_path")
-        return self.read(spark).select(self.date_column, path.alias("file")).groupBy(self.date_column, "file").agg(F.count("*").alias("rows"))
+        stored = stored if stored is not None else self.read(spark)
+        return stored.select(self.date_column, path.alias("file")).groupBy(self.date_column, "file").agg(F.count("*").alias("rows"))
 
-    def compact(self, spark: SparkSession, run, max_rows: int = MAX_ROWS, merge: Callable[[DataFrame], DataFrame] | None = None) -> bool:
+    def compact(self, spark: SparkSession, run, max_rows: int = MAX_ROWS, merge: Callable[[DataFrame], DataFrame] | None = None) -> dict[dt.date | None, int]:
         """Merge the files of each date into one, or into files of at most
         ``max_rows`` rows. Dates that are compact already keep their files.
-        ``merge`` may drop rows that later ones replace. Returns whether any
-        file was written."""
+        ``merge`` may drop rows that later ones replace. Returns the dates that
+        were merged, each with the number of files that it had."""
         content = self.content(spark)
-        if self.read(spark, content) is None:
-            return False
-        files = self.files(spark).withColumn("folder", F.regexp_extract("file", _PARTITION_FOLDER, 1))
+        stored = self.read(spark, content)
+        if stored is None:
+            return {}
+        files = self.files(spark, stored).withColumn("folder", F.regexp_extract("file", _PARTITION_FOLDER, 1))
         dates = files.groupBy(self.date_column).agg(
             F.sum("rows").alias("rows"), F.count("*").alias("files"), F.max("rows").alias("longest"), F.collect_set("folder").alias("folders")
         ).collect()
         scattered = [d for d in dates if d.longest > max_rows or d.files > (1 if d.rows <= max_rows else 2 * math.ceil(d.rows / max_rows))]
         if not scattered:
-            return False
+            return {}
         kept = {folder for d in dates if d not in scattered for folder in d.folders}
         parts = spark.createDataFrame([(d[0], math.ceil(d.rows / max_rows)) for d in scattered], f"day date, parts int")
         days = [d[0] for d in scattered if d[0] is not None]
         date = F.col(self.date_column)
-        rows = self.read(spark, content).where(date.isin(days) | (date.isNull() if len(days) < len(scattered) else F.lit(False)))
+        rows = stored.where(date.isin(days) | (date.isNull() if len(days) < len(scattered) else F.lit(False)))
         rows = (merge(rows) if merge else rows).select(*self.schema.fieldNames(), date)
         # A date of several files is dealt evenly; one per calendar day at most is broadcast.
         dealt = rows.join(F.broadcast(parts), date.eqNullSafe(F.col("day"))).withColumn("part", F.pmod(F.xxhash64(*self.schema.fieldNames()), "parts"))
         merged = replace(content, generation=uuid.uuid4().hex, kept=tuple(sorted(kept)))
         self.write(dealt.repartition(self.date_column, "part").drop("day", "parts", "part"), run, merged, maxRecordsPerFile=max_rows)
         publish(spark, self.root, {self.name: merged})
-        return True
+        return {d[0]: d.files for d in scattered}

@@ -115,7 +115,7 @@ def _latest(rows: DataFrame, log: StoredTable, *key: str) -> DataFrame:
 
 def compact_log(spark: SparkSession, log: StoredTable, through_batch: int, *key: str) -> bool:
     """Merge the changes up to a batch, which must be the last one written."""
-    return log.compact(spark, through_batch, merge=lambda rows: _latest(rows, log, *key))
+    return bool(log.compact(spark, through_batch, merge=lambda rows: _latest(rows, log, *key)))
 
 
 def _write_changes(batch: DataFrame, out: str, batch_id: int, compact_every: int) -> None:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stratus.operators import quality
 from stratus.operators.rollup import with_observed_at
 from stratus.plans import maintenance, stages
+from stratus.schemas import PARTITION_COLUMN
 from stratus.sources import generations
 from stratus.sources.tables import Warehouse
 
@@ -157,6 +158,28 @@ def test_compaction_keeps_every_row(spark, sf001, scratch_dir):
         assert not own.compact(spark, t, max_rows=20)
 
 
+def test_each_table_is_read_once_before_and_once_after_compaction(spark, sf001, scratch_dir, monkeypatch):
+    own = appended(spark, sf001, scratch_dir)
+    timeless = own.read(spark, "clean_weather").limit(6).withColumn("last_updated", F.lit("not a time"))
+    timeless = spark.createDataFrame(timeless.collect() * 2, timeless.schema)  # copies, filed under no date
+    for i in range(2):
+        own.append(with_observed_at(timeless), "clean_weather", f"timeless-{i}")
+    before = {(t, *r) for t in TABLES for r in own.stored(t).files(spark).groupBy(PARTITION_COLUMN[t]).agg(F.sum("rows"), F.count("*")).collect()}
+    listed, read = [], generations.StoredTable.read
+
+    def watched(table, *args):
+        listed.append(table.name)
+        return read(table, *args)
+
+    monkeypatch.setattr(generations.StoredTable, "read", watched)
+    report = maintenance.compact_tables(spark, own).collect()
+    assert sorted(listed) == sorted(2 * TABLES)
+    assert {r[:4] for r in report} == before and {r.files_after for r in report} == {1}
+    assert any(r.partition_date is None and r.files_before > 1 for r in report)
+    again = maintenance.compact_tables(spark, own).collect()
+    assert {r[:3] for r in again} == {r[:3] for r in report} and {r.files_before for r in again} == {1}
+
+
 def test_only_dates_with_new_files_are_rewritten(spark, sf001, scratch_dir):
     own = appended(spark, sf001, scratch_dir)
     own.compact(spark, "raw_weather")
